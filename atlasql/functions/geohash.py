@@ -24,16 +24,6 @@ from atlasql.constants import GEOHASH_ALPHABET
 
 MAX_BITS = 60
 
-# Masks of the classic "spread bits" Morton encoding: each step moves groups of
-# bits apart until every input bit sits on an even position.
-_SPREAD_STEPS = (
-    (16, 0x0000FFFF0000FFFF),
-    (8, 0x00FF00FF00FF00FF),
-    (4, 0x0F0F0F0F0F0F0F0F),
-    (2, 0x3333333333333333),
-    (1, 0x5555555555555555),
-)
-
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -63,15 +53,30 @@ def axis_index(v, lo: float, hi: float, n: int) -> Column:
     size = 1 << n
     width = (hi - lo) / size
     raw = F.least(F.floor((v - F.lit(lo)) / F.lit(hi - lo) * F.lit(float(size))), F.lit(size - 1)).cast("long")
-    fixed = F.when(v < F.lit(lo) + raw.cast("double") * F.lit(width), raw - 1).otherwise(raw)
+    fixed = raw - (v < F.lit(lo) + raw.cast("double") * F.lit(width)).cast("long")
     return F.when(inside, fixed)
 
 
-def spread_bits(x: Column) -> Column:
-    """Move bit i of a non-negative value below 2^32 to bit 2i."""
-    for shift, mask in _SPREAD_STEPS:
-        x = x.bitwiseOR(F.shiftleft(x, shift)).bitwiseAND(F.lit(mask))
-    return x
+def _spread_byte(b: int) -> int:
+    """Bit i of ``b`` moved to bit 2i."""
+    return sum(((b >> i) & 1) << (2 * i) for i in range(8))
+
+
+# The 256 spread bytes, built from their rule; looking a byte up replaces the
+# shift-and-mask steps, each of which would copy its input expression twice.
+_SPREAD_TABLE = [_spread_byte(b) for b in range(256)]
+
+
+def spread_bits(x: Column, width: int = 32) -> Column:
+    """Move bit i of a non-negative value below ``2^width`` to bit 2i, one
+    byte at a time through a constant lookup table."""
+    table = F.array(*(F.lit(v) for v in _SPREAD_TABLE))
+    out = None
+    for k in range(-(-width // 8)):
+        part = F.element_at(table, F.shiftright(x, 8 * k).bitwiseAND(F.lit(255)).cast("int") + 1).cast("long")
+        part = F.shiftleft(part, 16 * k) if k else part
+        out = part if out is None else out.bitwiseOR(part)
+    return out
 
 
 def compact_bits(x: Column) -> Column:
@@ -96,9 +101,14 @@ def _check_bits(bits: int) -> None:
 
 def interleave(ix: Column, iy: Column, bits: int) -> Column:
     """Cell number from a column index and a row index at ``bits`` bits."""
+    nx, ny = lon_bits(bits), lat_bits(bits)
+    if ny == 0:
+        return F.when(ix.isNotNull(), spread_bits(ix, nx))
     if bits % 2 == 0:
-        return F.shiftleft(spread_bits(ix), 1).bitwiseOR(spread_bits(iy))
-    return spread_bits(ix).bitwiseOR(F.shiftleft(spread_bits(iy), 1))
+        cell = F.shiftleft(spread_bits(ix, nx), 1).bitwiseOR(spread_bits(iy, ny))
+    else:
+        cell = spread_bits(ix, nx).bitwiseOR(F.shiftleft(spread_bits(iy, ny), 1))
+    return F.when(ix.isNotNull() & iy.isNotNull(), cell)
 
 
 def cell_from_lonlat(lon, lat, bits: int) -> Column:

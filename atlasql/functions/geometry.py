@@ -48,6 +48,13 @@ POLYGON_RE = rf"(?i)^\s*POLYGON\s*\(\s*{RING_RE}(?:\s*,\s*{RING_RE})*\s*\)\s*$"
 EMPTY_POLYGON_RE = r"(?i)^\s*POLYGON\s+EMPTY\s*$"
 DECIMAL_RE = rf"^{NUMBER_RE}$"
 
+# Long texts (hundreds of vertices) are checked on a skeleton rather than with
+# POLYGON_RE itself, whose repeated groups make Java's backtracking matcher
+# recurse once per vertex: every "x y" pair becomes the letter P, spaces are
+# dropped, and the skeleton must read POLYGON((P,P,...),(P,...)) with no two
+# P or two commas in a row.
+SKELETON_RE = r"^POLYGON\(\(P[P,]*\)(?:,\(P[P,]*\))*\)$"
+
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -111,7 +118,19 @@ def polygon_rings(text) -> Column:
     rings = F.transform(F.regexp_extract_all(t, F.lit(r"\(([^()]*)\)"), 1), _ring_points)
     return (
         F.when(t.rlike(EMPTY_POLYGON_RE), F.array().cast(T.ArrayType(T.ArrayType(POINT_TYPE))))
-        .when(t.rlike(POLYGON_RE) & F.forall(rings, _ring_ok), rings)
+        .when(well_formed_polygon_text(t) & F.forall(rings, _ring_ok), rings)
+    )
+
+
+def well_formed_polygon_text(text) -> Column:
+    """Whether text has the shape of a polygon with at least one ring (see
+    ``SKELETON_RE``); ring sizes and closure are checked after decoding."""
+    skeleton = F.regexp_replace(F.regexp_replace(F.upper(_col(text)), PAIR_RE, "P"), r"\s+", "")
+    return (
+        skeleton.rlike(SKELETON_RE)
+        & ~skeleton.contains("PP")
+        & ~skeleton.contains(",,")
+        & ~skeleton.contains(",)")
     )
 
 

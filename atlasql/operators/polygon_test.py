@@ -1,0 +1,102 @@
+"""Exact point-in-polygon tests for batches of candidate pairs.
+
+The grid join of :mod:`atlasql.operators.spatial_join` finds, for each point,
+the polygons whose envelope holds it; the exact even-odd test with edge
+exclusion then runs here, inside the tasks, on Arrow batches through
+``mapInPandas``.  Per polygon the test is a vectorised NumPy product of
+(points x edges), evaluated with the same double arithmetic as
+:func:`atlasql.functions.geometry.polygon_contains`, so both give the same
+answers.  Spark's higher-order functions would walk the edges one by one in
+interpreted code, which is two orders of magnitude slower for polygons with
+hundreds of vertices.
+
+The polygons travel to the executors as a broadcast of their edge arrays;
+callers measure their total vertex count first and use the column
+expression instead when that count is over the limit.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+# Points x edges per NumPy block, about 64 MB of temporaries.
+BLOCK_CELLS = 2_000_000
+DEFAULT_VERTEX_LIMIT = 2_000_000
+
+
+def edge_arrays(rings: list) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end coordinates of every edge of every ring."""
+    ax, ay, bx, by = [], [], [], []
+    for ring in rings or []:
+        xs = np.array([p["x"] for p in ring], dtype=np.float64)
+        ys = np.array([p["y"] for p in ring], dtype=np.float64)
+        ax.append(xs[:-1])
+        ay.append(ys[:-1])
+        bx.append(xs[1:])
+        by.append(ys[1:])
+    if not ax:
+        empty = np.zeros(0, dtype=np.float64)
+        return empty, empty, empty, empty
+    return np.concatenate(ax), np.concatenate(ay), np.concatenate(bx), np.concatenate(by)
+
+
+def contains(edges, px: np.ndarray, py: np.ndarray) -> np.ndarray:
+    """Strict containment of each point (px[i], py[i]) in the polygon with
+    the given edges: odd crossings of the +x ray and on no edge."""
+    ax, ay, bx, by = edges
+    out = np.zeros(len(px), dtype=bool)
+    if len(ax) == 0 or len(px) == 0:
+        return out
+    lo_x, hi_x = np.minimum(ax, bx), np.maximum(ax, bx)
+    lo_y, hi_y = np.minimum(ay, by), np.maximum(ay, by)
+    dx, dy = bx - ax, by - ay
+    rising = by > ay
+    step = max(1, BLOCK_CELLS // len(ax))
+    for start in range(0, len(px), step):
+        x = px[start:start + step, None]
+        y = py[start:start + step, None]
+        c = dx * (y - ay) - dy * (x - ax)
+        on = (c == 0) & (x >= lo_x) & (x <= hi_x) & (y >= lo_y) & (y <= hi_y)
+        cross = ((ay > y) != (by > y)) & ((c > 0) == rising)
+        out[start:start + step] = ~on.any(axis=1) & (cross.sum(axis=1) % 2 == 1)
+    return out
+
+
+def broadcast_polygons(spark: SparkSession, polygons: DataFrame, key: str, polygon: str = "polygon"):
+    """Broadcast ``{key: edge arrays}`` for a polygon table of checked size."""
+    rows = polygons.select(key, F.col(polygon).getField("rings").alias("rings")).collect()
+    table = {r[key]: edge_arrays([[p.asDict() for p in ring] for ring in (r["rings"] or [])]) for r in rows}
+    return spark.sparkContext.broadcast(table)
+
+
+def vertex_count(polygons: DataFrame, polygon: str = "polygon") -> int:
+    """Total number of vertices of a polygon table, by one small aggregate."""
+    n = polygons.select(
+        F.aggregate(F.col(polygon).getField("rings"), F.lit(0).cast("long"), lambda acc, r: acc + F.size(r)).alias("v")
+    ).agg(F.sum("v")).first()[0]
+    return int(n or 0)
+
+
+def filter_contained(candidates: DataFrame, table, key: str, x: str, y: str) -> DataFrame:
+    """Keep the candidate rows whose point (``x``, ``y``) the polygon named by
+    ``key`` strictly contains."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        polygons = table.value
+        for pdf in batches:
+            if pdf.empty:
+                yield pdf
+                continue
+            keep = np.zeros(len(pdf), dtype=bool)
+            px = pdf[x].to_numpy(dtype=np.float64)
+            py = pdf[y].to_numpy(dtype=np.float64)
+            for k, idx in pdf.groupby(key, sort=False).indices.items():
+                keep[idx] = contains(polygons[k], px[idx], py[idx])
+            yield pdf[keep]
+
+    return candidates.mapInPandas(run, candidates.schema)
