@@ -164,3 +164,15 @@ def cell_center_lat(cell, bits: int) -> Column:
 def parent_cell(cell, levels: int = 1) -> Column:
     """The cell ``levels`` bits coarser that holds ``cell``."""
     return F.shiftright(_col(cell), levels)
+
+
+def geohash_text_any(cell: str, bits: str) -> Column:
+    """Geohash text of the cell in column ``cell`` whose bit count is in
+    column ``bits`` (for tables that mix precisions); same text as
+    :func:`geohash_text`."""
+    chars = f"CAST(ceil({bits} / 5) AS INT)"
+    padded = f"shiftleft({cell}, {chars} * 5 - {bits})"
+    base32 = f"upper(conv(CAST({padded} AS STRING), 10, 32))"
+    return F.expr(
+        f"translate(lpad({base32}, {chars}, '0'), '0123456789ABCDEFGHIJKLMNOPQRSTUV', '{GEOHASH_ALPHABET}')"
+    )

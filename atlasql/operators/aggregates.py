@@ -84,11 +84,12 @@ def count_by_geohash_levels(df: DataFrame, levels: list[int], geom: str = GEOM)
         "bits", F.expr(f"shiftright(cell, {finest} - bits)").alias("cell"), "n"
     )
     rolled = exploded.groupBy("bits", "cell").agg(F.sum("n").alias("n"))
-    text = None
-    for b in levels:
-        t = gh.geohash_text("cell", b)
-        text = F.when(F.col("bits") == b, t) if text is None else text.when(F.col("bits") == b, t)
-    return rolled.select(F.col("bits").cast("int").alias("bits"), "cell", text.alias("geohash"), F.col("n").cast("long").alias("n"))
+    return rolled.select(
+        F.col("bits").cast("int").alias("bits"),
+        "cell",
+        gh.geohash_text_any("cell", "bits").alias("geohash"),
+        F.col("n").cast("long").alias("n"),
+    )
 
 
 def count_by_day_and_cell(df: DataFrame, bits: int = 25, time: str = DTG, geom: str = GEOM) -> DataFrame:

@@ -91,8 +91,6 @@ def test_wkt_round_trip_and_rejects(spark, sf_mid):
 
 
 def test_square_rows_inline_or_stored(spark, sf_mid):
-    from pyspark.sql import functions as F
-
     from atlasql.functions.geometry import make_point
     from atlasql.sources.catalog import table_path
     from atlasql.sources.delimited import read_shape_rows
@@ -103,7 +101,6 @@ def test_square_rows_inline_or_stored(spark, sf_mid):
     stored = shapes.shape_rows_in_square(spark, sf_mid)
     assert stored.count() == inline
     assert_same(stored, duck(sf_mid), shapes.SHAPE_ROWS_IN_SQUARE_SQL)
-    assert F  # the module is used for column expressions above
 
 
 def test_spatial_sql_pushes_the_box_into_the_scan(spark, sf_mid):
