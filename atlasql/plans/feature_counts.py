@@ -423,3 +423,20 @@ SELECT fid, {q.utc_day('dtg')} AS day_utc,
        strftime(make_timestamp(epoch_us(dtg) + 28800000000), '%Y%m%d') AS day_local
 FROM geo_events
 """
+
+
+def polygon_with_hole_filter(spark: SparkSession, catalog: str) -> DataFrame:
+    """Features strictly inside the square ring around the reference box (a
+    shell with the box as its hole); the constant polygon is unrolled into
+    comparisons that keep whole-stage code generation and reach the scan."""
+    from atlasql.constants import RING_AROUND_BOX_WKT
+    from atlasql.operators.selection import filter_polygon
+
+    return filter_polygon(load_features(spark, catalog), RING_AROUND_BOX_WKT).select("fid", "dtg", "geom")
+
+
+POLYGON_WITH_HOLE_FILTER_SQL = """
+SELECT fid, dtg, geom FROM geo_events
+WHERE geom IS NOT NULL AND geom.x > -82 AND geom.x < -76 AND geom.y > 33 AND geom.y < 37
+  AND NOT (geom.x >= -80 AND geom.x <= -79 AND geom.y >= 35 AND geom.y <= 36)
+"""

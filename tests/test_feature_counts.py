@@ -25,6 +25,7 @@ CASES = [
     (fc.cell_counts_by_month, fc.CELL_COUNTS_BY_MONTH_SQL),
     (fc.count_box_period, fc.COUNT_BOX_PERIOD_SQL),
     (fc.square_polygon_count, fc.SQUARE_POLYGON_COUNT_SQL),
+    (fc.polygon_with_hole_filter, fc.POLYGON_WITH_HOLE_FILTER_SQL),
     (fc.feature_table_quality, fc.FEATURE_TABLE_QUALITY_SQL),
     (fc.late_rows_by_month, fc.LATE_ROWS_BY_MONTH_SQL),
     (fc.event_root_counts_box_period, fc.EVENT_ROOT_COUNTS_BOX_PERIOD_SQL),
