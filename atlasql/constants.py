@@ -1,7 +1,8 @@
 """Literal query parameters used across the library.
 
-The reference workloads select point events in one box during one period,
-inside one square polygon, and inside one quadrant through spatial SQL.
+The standard workloads select point events in one box during one period
+(the reference box and period), inside one square polygon, and inside one
+quadrant through spatial SQL.
 """
 
 from __future__ import annotations

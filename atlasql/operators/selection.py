@@ -61,8 +61,9 @@ def filter_space_time(df: DataFrame, bbox: Box, period: Period, geom: str = GEOM
 def polygon_predicate(wkt: str, geom: str = GEOM) -> Column:
     """Strict containment of the point in a constant polygon given as text.
     The text is decoded once while planning, and the test is unrolled into
-    comparisons with literal coefficients."""
-    return F.coalesce(contains_constant(parse_constant_polygon(wkt), F.col(geom)), F.lit(False))
+    comparisons with literal coefficients.  The envelope bounds stay
+    top-level conjuncts, so Parquet skips row groups outside them."""
+    return F.col(geom).isNotNull() & contains_constant(parse_constant_polygon(wkt), F.col(geom))
 
 
 def filter_polygon(df: DataFrame, wkt: str, geom: str = GEOM) -> DataFrame:

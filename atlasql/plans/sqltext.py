@@ -1,6 +1,6 @@
 """Fragments of plain SQL (DuckDB dialect) that restate what the jobs compute.
 
-The named jobs ship a reference SQL text beside their code; the test suite
+The named jobs ship a plain SQL text beside their code; the test suite
 runs that text in DuckDB over the same Parquet tables and compares the rows
 with the Spark result.  These builders keep the geohash and day arithmetic of
 those texts in one place.

@@ -1,7 +1,7 @@
 """Writers for results: tab-separated count lines and GeoJSON lines.
 
 Results leave the cluster from the executors that computed them; nothing is
-collected to the driver.
+collected to Spark's driver.
 """
 
 from __future__ import annotations

@@ -85,4 +85,5 @@ def test_windowed_counts_drop_only_late_rows(spark, sf_small):
     out = spark.read.parquet(f"{base}/out")
     total = load_features(spark, sf_small).where(F.col("dtg").isNotNull()).count()
     assert 0 < out.agg(F.sum("n")).first()[0] <= total
-    assert out.where(F.col("window_end") != F.col("window_start") + F.expr("INTERVAL 1 DAY")).count() == 0
+    span = F.unix_micros("window_end") - F.unix_micros("window_start")
+    assert out.where((span != 86_400_000_000) | (F.unix_micros("window_start") % 86_400_000_000 != 0)).count() == 0
