@@ -16,6 +16,7 @@ from atlasql.constants import REFERENCE_PERIOD
 from atlasql.functions.geometry import with_polygon
 from atlasql.functions.timefmt import day_text
 from atlasql.operators.selection import during_predicate
+from atlasql.operators.sizing import spread_for_cpu
 from atlasql.operators.spatial_join import join_polygons, join_regions
 from atlasql.sources.catalog import checkpoint_root, load_features, load_table
 
@@ -32,7 +33,7 @@ def usable_areas(spark: SparkSession, catalog: str) -> DataFrame:
 
 
 def _area_matches(spark: SparkSession, catalog: str, feature_cols: list[str]) -> DataFrame:
-    features = load_features(spark, catalog).select(*dict.fromkeys(["fid", "geom", *feature_cols]))
+    features = spread_for_cpu(load_features(spark, catalog).select(*dict.fromkeys(["fid", "geom", *feature_cols])))
     areas = usable_areas(spark, catalog).select("area_id", "polygon")
     return join_polygons(features, areas, "area_id")
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from atlasql.constants import SQUARE_BOX
 from atlasql.functions.geometry import make_box, make_point, point_wkt, polygon_contains, polygon_wkt, with_polygon
 from atlasql.operators.selection import box_contains_predicate
+from atlasql.operators.sizing import spread_for_cpu
 from atlasql.sources.catalog import load_table, table_path
 from atlasql.sources.delimited import read_shape_rows
 
@@ -28,7 +29,7 @@ def with_geometry(df: DataFrame, wkt: str = "polygon_text", lon: str = "longitud
 
 def shape_rows_to_geometry(spark: SparkSession, catalog: str) -> DataFrame:
     """Shape rows read with their declared text schema, plus point and polygon."""
-    rows = read_shape_rows(spark, table_path(spark, catalog, "shape_rows"))
+    rows = spread_for_cpu(read_shape_rows(spark, table_path(spark, catalog, "shape_rows")))
     return with_geometry(rows).select(*SHAPE_COLUMNS, "point", "polygon")
 
 
