@@ -174,3 +174,16 @@ def forecast_cells(
 def forecast_daily_cell_counts(spark: SparkSession, catalog: str) -> DataFrame:
     """Seven-day forecast of daily feature counts for each busy 20-bit cell."""
     return forecast_cells(load_features(spark, catalog))
+
+
+# ------------------------------------------------------------ density clusters
+
+
+def dbscan_event_clusters(spark: SparkSession, catalog: str, eps: float = 0.01, min_pts: int = 20) -> DataFrame:
+    """DBSCAN of the reference selection: eps 0.01 degrees, at least 20
+    points per neighbourhood; per feature whether it is core and its
+    cluster (the least fid among the cluster's core points), null for noise."""
+    from atlasql.operators.density_clusters import dbscan
+
+    pts = reference_selection(spark, catalog).select("fid", F.col("geom.x").alias("x"), F.col("geom.y").alias("y"))
+    return dbscan(pts, eps, min_pts)
