@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from atlasql.constants import REFERENCE_BOX, REFERENCE_PERIOD
-from atlasql.operators.selection import Box, Period, bbox_predicate, during_predicate, filter_space_time
+from atlasql.operators.selection import Box, Period, bbox_predicate, during_predicate, filter_space_time, polygon_predicate
 from atlasql.plans import sqltext as q
 from atlasql.sources import feature_store as store
 from atlasql.sources.catalog import load_features, work_folder
@@ -39,8 +39,15 @@ def _month(value) -> str:
     return value.astimezone(timezone.utc).strftime("%Y%m")
 
 
-def query_features(spark: SparkSession, root: str, bbox: Box | None = None, period: Period | None = None) -> DataFrame:
-    """Read from a laid-out table only what a box and period can match.
+def query_features(
+    spark: SparkSession,
+    root: str,
+    bbox: Box | None = None,
+    period: Period | None = None,
+    polygon: str | None = None,
+) -> DataFrame:
+    """Read from a laid-out table only what a box, a polygon (well-known
+    text, strict containment) and a period can match.
 
     The period selects the month folders to open (the others are never
     listed); the box and period become Parquet filters on ``geom.x``,
@@ -53,6 +60,8 @@ def query_features(spark: SparkSession, root: str, bbox: Box | None = None, peri
         cond = cond & bbox_predicate(bbox)
     if period is not None:
         cond = cond & during_predicate(period)
+    if polygon is not None:
+        cond = cond & polygon_predicate(polygon)
     return df.where(cond)
 
 

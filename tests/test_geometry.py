@@ -173,3 +173,16 @@ def test_day_labels_ignore_session_zone(spark):
     df = spark.createDataFrame([(r,) for r in rows], "s string").select(F.col("s").cast("timestamp").alias("t"))
     got = [(r.u, r.l) for r in df.select(day_text("t").alias("u"), day_text("t", "Asia/Shanghai").alias("l")).collect()]
     assert got == [("20180120", "20180120"), ("20180120", "20180120"), ("20180120", "20180121"), ("20190131", "20190131"), (None, None)]
+
+
+def test_tagging_operators_keep_columns(spark):
+    from atlasql.operators import tagging
+
+    df = spark.createDataFrame([("a", "-79.5", "35.5", "POLYGON((0 0,1 0,2 2,0 0))")], "name string, lon string, lat string, wkt string")
+    out = tagging.make_points(df, "lon", "lat")
+    out = tagging.polygons_from_text(out, "wkt")
+    out = tagging.tag_geohash(out, 25, geom="point")
+    out = tagging.geometry_to_text(tagging.geometry_to_text(out, "point"), "polygon")
+    r = out.first()
+    assert r.name == "a" and r.cell == 13261950 and r.geohash == "dnr3y"
+    assert r.point_wkt == "POINT (-79.5 35.5)" and r.polygon_wkt == "POLYGON ((0 0, 1 0, 2 2, 0 0))"
