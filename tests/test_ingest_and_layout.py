@@ -123,3 +123,13 @@ def test_geojson_lines(spark, sf_small):
         assert doc["type"] == "Feature" and doc["id"] == r.fid
         assert doc["geometry"] == {"type": "Point", "coordinates": coords[r.fid]}
         assert "dtg" in doc["properties"] and doc["properties"]["dtg"].endswith("Z")
+
+
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_ingest_jobs_match_sql(spark, data_root, which):
+    sf = os.path.join(data_root, which)
+    con = duck(sf)
+    assert_same(ingest.ingest_event_lines(spark, sf), con, ingest.INGEST_EVENT_LINES_SQL)
+    assert_same(ingest.quarantine_summary_by_file(spark, sf), con, ingest.QUARANTINE_SUMMARY_BY_FILE_SQL)
+    assert_same(ingest.event_version_history(spark, sf), con, ingest.EVENT_VERSION_HISTORY_SQL)
+    assert_same(ingest.upsert_event_lines_into_features(spark, sf), con, ingest.UPSERT_EVENT_LINES_INTO_FEATURES_SQL)
