@@ -187,3 +187,61 @@ def dbscan_event_clusters(spark: SparkSession, catalog: str, eps: float = 0.01,
 
     pts = reference_selection(spark, catalog).select("fid", F.col("geom.x").alias("x"), F.col("geom.y").alias("y"))
     return dbscan(pts, eps, min_pts)
+
+
+# ------------------------------------------------------------ the same results in plain SQL
+
+def _adaptive_sql() -> str:
+    from atlasql.plans import sqltext as q
+
+    levels = "\nUNION ALL\n".join(
+        f"SELECT {b} AS bits, cell, {q.geohash('cell', b)} AS geohash, n FROM ("
+        f"SELECT {q.cell('geom', b)} AS cell, count(*) AS n FROM geo_events WHERE geom IS NOT NULL GROUP BY 1)"
+        for b in range(5, 51)
+    )
+    return (
+        f"WITH counts AS ({levels}) "
+        "SELECT CAST(c.bits AS INTEGER) AS bits, c.cell, c.geohash, c.n FROM counts c "
+        "LEFT JOIN counts p ON p.bits = c.bits - 1 AND p.cell = c.cell >> 1 "
+        "WHERE (c.bits = 5 OR p.n > 1000) AND (c.n <= 1000 OR c.bits = 50)"
+    )
+
+
+def _hot_cells_sql() -> str:
+    from atlasql.plans import sqltext as q
+
+    return (
+        "WITH RECURSIVE cells AS ("
+        f"SELECT cell, count(*) AS n FROM (SELECT {q.cell('geom', 25)} AS cell FROM geo_events WHERE {q.BOX_PERIOD_WHERE}) GROUP BY 1), "
+        "hot AS (SELECT cell, n, list_sum([((cell >> (2 * i)) & 1) << i for i in range(13)]) AS col, "
+        "list_sum([((cell >> (2 * i + 1)) & 1) << i for i in range(12)]) AS row FROM cells WHERE n >= 5), "
+        "edges AS (SELECT a.cell AS src, b.cell AS dst FROM hot a JOIN hot b "
+        "ON (a.row = b.row AND abs(a.col - b.col) = 1) OR (a.col = b.col AND abs(a.row - b.row) = 1)), "
+        "r(a, b) AS (SELECT cell, cell FROM hot UNION SELECT r.a, e.dst FROM r JOIN edges e ON r.b = e.src), "
+        "labels AS (SELECT a AS cell, min(b) AS cluster FROM r GROUP BY a), "
+        "totals AS (SELECT l.cluster, sum(h.n) AS cluster_n FROM labels l JOIN hot h USING (cell) GROUP BY 1) "
+        f"SELECT h.cell, {q.geohash('h.cell', 25)} AS geohash, h.n, l.cluster, t.cluster_n "
+        "FROM hot h JOIN labels l USING (cell) JOIN totals t USING (cluster)"
+    )
+
+
+def _forecast_sql() -> str:
+    from atlasql.plans import sqltext as q
+
+    return (
+        f"WITH d AS (SELECT {q.cell('geom', 20)} AS cell, CAST(floor(epoch_us(dtg) / 86400000000) AS BIGINT) AS d, count(*) AS n "
+        "FROM geo_events WHERE dtg IS NOT NULL AND geom IS NOT NULL GROUP BY 1, 2), "
+        "last AS (SELECT max(d) AS last FROM d), "
+        "recent AS (SELECT d.* FROM d JOIN last ON d.d > last.last - 28 WHERE d.cell IS NOT NULL), "
+        "busy AS (SELECT cell FROM recent GROUP BY cell HAVING sum(n) >= 50), "
+        "wd AS (SELECT cell, d % 7 AS wd, sum(n) / 4.0 AS m FROM recent GROUP BY 1, 2), "
+        "ahead AS (SELECT b.cell, last.last + t.h AS d FROM busy b JOIN last ON true JOIN range(1, 8) t(h) ON true) "
+        f"SELECT a.cell, {q.geohash('a.cell', 20)} AS geohash, "
+        "strftime(DATE '1970-01-01' + CAST(a.d AS INTEGER), '%Y%m%d') AS day, coalesce(w.m, 0.0) AS n_hat "
+        "FROM ahead a LEFT JOIN wd w ON w.cell = a.cell AND w.wd = a.d % 7"
+    )
+
+
+ADAPTIVE_CELL_SPLIT_SQL = _adaptive_sql()
+HOT_CELL_CLUSTERS_SQL = _hot_cells_sql()
+FORECAST_DAILY_CELL_COUNTS_SQL = _forecast_sql()

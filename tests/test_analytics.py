@@ -104,3 +104,13 @@ def test_forecast_is_the_weekday_mean(spark, sf_mid):
 
             day = (date.fromordinal(last.toordinal()) + timedelta(days=h)).strftime("%Y%m%d")
             assert abs(got[(c, day)] - same / 4.0) < 1e-9
+
+
+def test_analytics_match_sql(spark, sf_mid, data_root):
+    from tests.compare import assert_same, duck
+
+    for sf in (sf_mid, f"{data_root}/odd"):
+        con = duck(sf)
+        assert_same(analytics.adaptive_cell_split(spark, sf), con, analytics.ADAPTIVE_CELL_SPLIT_SQL)
+        assert_same(analytics.hot_cell_clusters(spark, sf), con, analytics.HOT_CELL_CLUSTERS_SQL)
+        assert_same(analytics.forecast_daily_cell_counts(spark, sf), con, analytics.FORECAST_DAILY_CELL_COUNTS_SQL)
