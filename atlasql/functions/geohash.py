@@ -79,19 +79,25 @@ def spread_bits(x: Column, width: int = 32) -> Column:
     return out
 
 
-def compact_bits(x: Column) -> Column:
-    """Inverse of :func:`spread_bits`: gather the even bits of ``x``."""
-    x = x.bitwiseAND(F.lit(0x5555555555555555))
-    steps = (
-        (1, 0x3333333333333333),
-        (2, 0x0F0F0F0F0F0F0F0F),
-        (4, 0x00FF00FF00FF00FF),
-        (8, 0x0000FFFF0000FFFF),
-        (16, 0x00000000FFFFFFFF),
-    )
-    for shift, mask in steps:
-        x = x.bitwiseOR(F.shiftright(x, shift)).bitwiseAND(F.lit(mask))
-    return x
+def _compact_byte(b: int) -> int:
+    """The even bits 0, 2, 4, 6 of ``b`` packed into four bits."""
+    return sum(((b >> (2 * i)) & 1) << i for i in range(4))
+
+
+# The 256 packed nibbles, built from their rule (the inverse of the spread table).
+_COMPACT_TABLE = [_compact_byte(b) for b in range(256)]
+
+
+def compact_bits(x: Column, width: int = 64) -> Column:
+    """Inverse of :func:`spread_bits`: gather the even bits of a
+    non-negative ``x`` below ``2^width``, one byte at a time."""
+    table = F.array(*(F.lit(v) for v in _COMPACT_TABLE))
+    out = None
+    for k in range(-(-width // 8)):
+        part = F.element_at(table, F.shiftright(x, 8 * k).bitwiseAND(F.lit(255)).cast("int") + 1).cast("long")
+        part = F.shiftleft(part, 4 * k) if k else part
+        out = part if out is None else out.bitwiseOR(part)
+    return F.when(x.isNotNull(), out)
 
 
 def _check_bits(bits: int) -> None:
@@ -129,13 +135,13 @@ def cell_of(geom, bits: int) -> Column:
 def cell_column_index(cell, bits: int) -> Column:
     """Longitude index (the column) of a cell."""
     c = _col(cell)
-    return compact_bits(F.shiftright(c, 1) if bits % 2 == 0 else c)
+    return compact_bits(F.shiftright(c, 1) if bits % 2 == 0 else c, bits + 1)
 
 
 def cell_row_index(cell, bits: int) -> Column:
     """Latitude index (the row) of a cell."""
     c = _col(cell)
-    return compact_bits(c if bits % 2 == 0 else F.shiftright(c, 1))
+    return compact_bits(c if bits % 2 == 0 else F.shiftright(c, 1), bits + 1)
 
 
 def geohash_text(cell, bits: int) -> Column:
