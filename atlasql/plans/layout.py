@@ -14,7 +14,7 @@ from atlasql.operators.selection import Box, Period, bbox_predicate, during_pred
 from atlasql.plans import sqltext as q
 from atlasql.sources import feature_store as store
 from atlasql.sources.catalog import load_features, work_folder
-from atlasql.sources.sinks import export_geojson, geojson_column
+from atlasql.sources.sinks import export_geojson
 
 
 def write_features(df: DataFrame, root: str) -> int:
@@ -121,5 +121,4 @@ __all__ = [
     "compact_feature_table",
     "retention_drop_old_months",
     "export_features_geojson",
-    "geojson_column",
 ]
