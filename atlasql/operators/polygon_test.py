@@ -17,13 +17,20 @@ expression instead when that count is over the limit.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# The batch function below runs in the executors' Python workers.  Shipping
+# this module's functions by value lets them run where the library is not
+# installed, for instance when it is only on the submitting machine's path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Points x edges per NumPy block, about 64 MB of temporaries.
 BLOCK_CELLS = 2_000_000
 DEFAULT_VERTEX_LIMIT = 2_000_000
