@@ -32,9 +32,11 @@ def usable_areas(spark: SparkSession, catalog: str) -> DataFrame:
     return areas.select("area_id", "area_name", "polygon").checkpoint(eager=True)
 
 
-def _area_matches(spark: SparkSession, catalog: str, feature_cols: list[str]) -> DataFrame:
+def _area_matches(
+    spark: SparkSession, catalog: str, feature_cols: list[str], areas: DataFrame | None = None
+) -> DataFrame:
     features = spread_for_cpu(load_features(spark, catalog).select(*dict.fromkeys(["fid", "geom", *feature_cols])))
-    areas = usable_areas(spark, catalog).select("area_id", "polygon")
+    areas = (areas if areas is not None else usable_areas(spark, catalog)).select("area_id", "polygon")
     return join_polygons(features, areas, "area_id")
 
 
@@ -45,9 +47,10 @@ def events_in_areas(spark: SparkSession, catalog: str) -> DataFrame:
 
 def area_counts(spark: SparkSession, catalog: str) -> DataFrame:
     """Per usable area, the features strictly inside it (0 when none)."""
-    counts = events_in_areas(spark, catalog).groupBy("area_id").agg(F.count(F.lit(1)).alias("n"))
-    areas = usable_areas(spark, catalog).select("area_id", "area_name")
-    return areas.join(counts, "area_id", "left").select("area_id", "area_name", F.coalesce("n", F.lit(0)).alias("n"))
+    areas = usable_areas(spark, catalog)
+    counts = _area_matches(spark, catalog, [], areas).groupBy("area_id").agg(F.count(F.lit(1)).alias("n"))
+    named = areas.select("area_id", "area_name")
+    return named.join(counts, "area_id", "left").select("area_id", "area_name", F.coalesce("n", F.lit(0)).alias("n"))
 
 
 def area_daily_counts(spark: SparkSession, catalog: str) -> DataFrame:
