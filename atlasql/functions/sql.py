@@ -107,8 +107,7 @@ FUNCTIONS = {
     "st_contains": (
         f"g {POLYGON_SQL_TYPE}, p {POINT_SQL_TYPE}",
         "BOOLEAN",
-        "p IS NOT NULL AND g IS NOT NULL "
-        "AND p.x > g.xmin AND p.x < g.xmax AND p.y > g.ymin AND p.y < g.ymax "
+        "p.x > g.xmin AND p.x < g.xmax AND p.y > g.ymin AND p.y < g.ymax "
         "AND aggregate("
         "g.rings, "
         "named_struct('on', false, 'odd', false), "
@@ -120,7 +119,7 @@ FUNCTIONS = {
         "AND p.x >= least(e.a.x, e.b.x) AND p.x <= greatest(e.a.x, e.b.x) "
         "AND p.y >= least(e.a.y, e.b.y) AND p.y <= greatest(e.a.y, e.b.y)), "
         "'odd', s.odd != ((e.a.y > p.y) != (e.b.y > p.y) AND (" + _CROSS + " > 0) = (e.b.y > e.a.y)))), "
-        "w -> w.odd AND NOT w.on)",
+        "w -> CASE WHEN p IS NULL THEN NULL ELSE w.odd AND NOT w.on END)",
     ),
 }
 
