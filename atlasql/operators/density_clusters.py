@@ -20,7 +20,7 @@ The work is bounded per point rather than per group:
   ``eps``, by the point pairs when one side has few core locations, and
   otherwise by splitting both cells into quarters and deciding the quarter
   pairs the same way, level by level.
-* Linked cells form clusters by repeated minimum-label exchange.
+* Linked cells form clusters through the connected components of their links.
 """
 
 from __future__ import annotations
@@ -28,6 +28,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from atlasql.operators.components import connected_components
 from atlasql.sources.catalog import checkpoint_root
 
 # Grid levels below the eps/2 cells; coordinates at the finest level are
@@ -101,7 +102,7 @@ def dbscan(points: DataFrame, eps: float, min_pts: int, id_col: str = "fid") ->
     # -- links between cells holding core points
     edges = _cell_links(core, eps)
     core_cells = core.select(_cell_key(F.col("cx"), F.col("cy")).alias("node")).distinct()
-    labels = _components(core_cells, edges)
+    labels = connected_components(core_cells, edges)
     cluster_of_cell = (
         core.select(_cell_key(F.col("cx"), F.col("cy")).alias("node"), "min_id")
         .join(labels, "node")
@@ -214,21 +215,3 @@ def _point_links(core: DataFrame, pairs: DataFrame, level: int, eps: float) -> D
     joined = keys.join(pa, ["acx", "acy", "a_nx", "a_ny"]).join(pb, ["bcx", "bcy", "b_nx", "b_ny"])
     hits = joined.where(_dist(F.col("ax"), F.col("ay"), F.col("bx_"), F.col("by_")) <= eps)
     return hits.select(F.col("acx").alias("cx"), F.col("acy").alias("cy"), F.col("bcx").alias("bx"), F.col("bcy").alias("by")).distinct()
-
-
-def _components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
-    """``(node, label)``: the least node of each connected group."""
-    both = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct().checkpoint(eager=True)
-    labels = nodes.select("node", F.col("node").alias("label")).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        offers = both.join(labels.withColumnRenamed("node", "dst").withColumnRenamed("label", "offer"), "dst")
-        best = offers.groupBy(F.col("src").alias("node")).agg(F.min("offer").alias("offer"))
-        updated = labels.join(best, "node", "left").select(
-            "node",
-            F.least("label", F.coalesce("offer", "label")).alias("label"),
-            (F.coalesce("offer", "label") < F.col("label")).alias("_moved"),
-        ).checkpoint(eager=True)
-        if updated.where("_moved").limit(1).count() == 0:
-            return updated.drop("_moved")
-        labels = updated.drop("_moved")
-    raise RuntimeError("labels did not settle")

@@ -68,30 +68,18 @@ def _neighbours(cell: str, bits: int) -> list:
     return out
 
 
-def connected_cells(cells: DataFrame, bits: int, max_rounds: int = 10_000) -> DataFrame:
+def connected_cells(cells: DataFrame, bits: int) -> DataFrame:
     """Label each cell of ``cells`` (column ``cell``) with the least cell of
-    its group of edge-sharing neighbours.
-
-    Labels spread by one step per round (each cell takes the least label of
-    itself and its linked neighbours) until no label changes; each round is
-    a join and an aggregate over the cells, checkpointed to keep plans
-    short."""
-    spark = cells.sparkSession
-    checkpoint_root(spark)
-    nodes = cells.select("cell").distinct().checkpoint(eager=True)
-    links = nodes.select("cell", F.explode(F.array(*_neighbours("cell", bits))).alias("other"))
-    links = links.join(nodes.withColumnRenamed("cell", "other"), "other").checkpoint(eager=True)
-    labels = nodes.select("cell", F.col("cell").alias("label"))
-    for _ in range(max_rounds):
-        offered = links.join(labels.withColumnRenamed("cell", "other").withColumnRenamed("label", "offer"), "other")
-        best = offered.groupBy("cell").agg(F.min("offer").alias("offer"))
-        updated = labels.join(best, "cell", "left").select(
-            "cell", F.least("label", F.coalesce("offer", "label")).alias("label"), (F.col("offer") < F.col("label")).alias("_moved")
-        ).checkpoint(eager=True)
-        if updated.where(F.col("_moved")).limit(1).count() == 0:
-            return updated.drop("_moved")
-        labels = updated.drop("_moved")
-    raise RuntimeError("labels did not settle")
+    its group of edge-sharing neighbours (see
+    :func:`atlasql.operators.components.connected_components`)."""
+    from atlasql.operators.components import connected_components
+
+    checkpoint_root(cells.sparkSession)
+    nodes = cells.select(F.col("cell").alias("node")).distinct().checkpoint(eager=True)
+    links = nodes.select(F.col("node").alias("src"), F.explode(F.array(*_neighbours("node", bits))).alias("dst"))
+    links = links.join(nodes.select(F.col("node").alias("dst")), "dst")
+    labels = connected_components(nodes, links)
+    return labels.select(F.col("node").alias("cell"), "label")
 
 
 def hot_cell_clusters(spark: SparkSession, catalog: str, bits: int = 25, min_rows: int = 5) -> DataFrame:
