@@ -1,0 +1 @@
+"""DataFrame operators: selections, aggregates, joins, parsing and clustering."""
