@@ -117,3 +117,43 @@ SELECT w.window_id,
 FROM watch_windows w LEFT JOIN (SELECT window_id, count(*) AS n FROM ({_WINDOW_MATCH_SQL}) GROUP BY 1) m
   ON w.window_id = m.window_id
 """
+
+
+def _area_pairs_sql(extra_cols: str = "") -> str:
+    from atlasql.plans import sqltext as q
+
+    usable = (
+        "SELECT area_id, area_name, rings, "
+        "list_min(flatten(list_transform(rings, lambda r: list_transform(r, lambda p: p.x)))) AS xmin, "
+        "list_max(flatten(list_transform(rings, lambda r: list_transform(r, lambda p: p.x)))) AS xmax, "
+        "list_min(flatten(list_transform(rings, lambda r: list_transform(r, lambda p: p.y)))) AS ymin, "
+        "list_max(flatten(list_transform(rings, lambda r: list_transform(r, lambda p: p.y)))) AS ymax "
+        f"FROM (SELECT area_id, area_name, {q.decoded_rings('wkt')} AS rings FROM areas) WHERE rings IS NOT NULL"
+    )
+    return (
+        f"SELECT a.area_id, e.fid{extra_cols} FROM ({usable}) a JOIN geo_events e "
+        "ON e.geom.x > a.xmin AND e.geom.x < a.xmax AND e.geom.y > a.ymin AND e.geom.y < a.ymax "
+        f"WHERE {q.contains('a.rings', 'e.geom.x', 'e.geom.y')}"
+    )
+
+
+def _usable_areas_sql() -> str:
+    from atlasql.plans import sqltext as q
+
+    return f"SELECT area_id, area_name FROM areas WHERE {q.decoded_rings('wkt')} IS NOT NULL"
+
+
+EVENTS_IN_AREAS_SQL = _area_pairs_sql()
+
+AREA_COUNTS_SQL = (
+    f"SELECT u.area_id, u.area_name, coalesce(c.n, 0) AS n FROM ({_usable_areas_sql()}) u "
+    f"LEFT JOIN (SELECT area_id, count(*) AS n FROM ({_area_pairs_sql()}) GROUP BY 1) c ON u.area_id = c.area_id"
+)
+
+STREAM_AREA_COUNTS_SQL = f"SELECT area_id, count(*) AS n FROM ({_area_pairs_sql()}) GROUP BY 1"
+
+AREA_DAILY_COUNTS_SQL = (
+    "SELECT area_id, strftime(make_timestamp(epoch_us(dtg)), '%Y%m%d') AS day, count(*) AS n "
+    f"FROM ({_area_pairs_sql(', e.dtg')}) "
+    "WHERE dtg > TIMESTAMPTZ '2018-01-20 00:00:00+00' AND dtg < TIMESTAMPTZ '2019-01-31 12:00:00+00' GROUP BY 1, 2"
+)

@@ -85,3 +85,44 @@ def quadrant_sql_sample(spark: SparkSession, catalog: str, n: int = 10) -> DataF
 
     sql = f"SELECT * FROM features WHERE st_contains(st_makeBBox(0.0, 0.0, 180.0, 90.0), geom) LIMIT {int(n)}"
     return spatial_sql(spark, sql, features=load_features(spark, catalog))
+
+
+def _shape_rows_sql() -> str:
+    from atlasql.plans import sqltext as q
+
+    return (
+        "SELECT *, " + q.decimal("longitude") + " AS x, " + q.decimal("latitude") + " AS y, "
+        + q.decoded_rings("polygon_text") + " AS rings FROM shape_rows"
+    )
+
+
+def _bounds_sql(rings: str) -> str:
+    def agg(fn: str, field: str) -> str:
+        return f"{fn}(flatten(list_transform({rings}, lambda r: list_transform(r, lambda p: p.{field}))))"
+
+    return (
+        f"{{'xmin': {agg('list_min', 'x')}, 'ymin': {agg('list_min', 'y')}, "
+        f"'xmax': {agg('list_max', 'x')}, 'ymax': {agg('list_max', 'y')}, 'rings': {rings}}}"
+    )
+
+
+SHAPE_ROWS_TO_GEOMETRY_SQL = (
+    "SELECT name, point_text, polygon_text, latitude, longitude, "
+    "CASE WHEN x IS NOT NULL AND y IS NOT NULL THEN {'x': x, 'y': y} END AS point, "
+    f"CASE WHEN rings IS NOT NULL THEN {_bounds_sql('rings')} END AS polygon FROM ({_shape_rows_sql()})"
+)
+
+
+def _contains_sql() -> str:
+    from atlasql.plans import sqltext as q
+
+    return (
+        "SELECT name, point_text, polygon_text, latitude, longitude, "
+        f"CASE WHEN x IS NULL OR y IS NULL THEN NULL ELSE {q.contains('rings', 'x', 'y')} END AS contains "
+        f"FROM ({_shape_rows_sql()})"
+    )
+
+
+SHAPE_CONTAINS_OWN_POINT_SQL = _contains_sql()
+
+POLYGON_TEXT_REJECTS_SQL = f"SELECT polygon_text, count(*) AS n FROM ({_shape_rows_sql()}) WHERE rings IS NULL GROUP BY 1"

@@ -56,3 +56,71 @@ def geohash(cell_expr: str, bits: int) -> str:
         f"array_to_string([substr('{GEOHASH_ALPHABET}', CAST(((({cell_expr}) << {pad}) >> (5 * ({chars - 1} - i))) & 31 AS INTEGER) + 1, 1) "
         f"for i in range({chars})], '') END"
     )
+
+
+# Polygon text and strict containment, restated with DuckDB list functions.
+_NUM = r"[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
+
+
+def polygon_ok(text: str) -> str:
+    """Whether polygon text is well formed (rings still to be checked)."""
+    skeleton = f"regexp_replace(regexp_replace(upper({text}), '{_NUM}\\s+{_NUM}', 'P', 'g'), '\\s+', '', 'g')"
+    return (
+        f"(regexp_full_match({skeleton}, '^POLYGON\\(\\(P[P,]*\\)(,\\(P[P,]*\\))*\\)$') "
+        f"AND NOT contains({skeleton}, 'PP') AND NOT contains({skeleton}, ',,') AND NOT contains({skeleton}, ',)'))"
+    )
+
+
+def polygon_empty(text: str) -> str:
+    return f"regexp_full_match({text}, '(?i)^\\s*POLYGON\\s+EMPTY\\s*$')"
+
+
+def polygon_rings(text: str) -> str:
+    """Rings of polygon text as a list of lists of {{x, y}} (not yet checked)."""
+    return (
+        f"list_transform(regexp_extract_all({text}, '\\(([^()]*)\\)', 1), "
+        "lambda r: list_transform(string_split_regex(trim(r), '\\s*,\\s*'), "
+        "lambda p: {'x': TRY_CAST(string_split_regex(trim(p), '\\s+')[1] AS DOUBLE), "
+        "'y': TRY_CAST(string_split_regex(trim(p), '\\s+')[2] AS DOUBLE)}))"
+    )
+
+
+def rings_ok(rings: str) -> str:
+    return (
+        f"list_bool_and(list_transform({rings}, lambda r: len(r) >= 4 AND r[1].x = r[len(r)].x AND r[1].y = r[len(r)].y "
+        "AND list_bool_and(list_transform(r, lambda p: isfinite(p.x) AND isfinite(p.y)))))"
+    )
+
+
+def decoded_rings(text: str) -> str:
+    """Rings of valid polygon text, [] for POLYGON EMPTY, null otherwise."""
+    rings = polygon_rings(text)
+    return (
+        f"(CASE WHEN {polygon_empty(text)} THEN []::STRUCT(x DOUBLE, y DOUBLE)[][] "
+        f"WHEN {polygon_ok(text)} AND {rings_ok(rings)} THEN {rings} END)"
+    )
+
+
+def contains(rings: str, px: str, py: str) -> str:
+    """Strict even-odd containment of (px, py) in rings; null when either is null."""
+    cross = "((e.b.x - e.a.x) * ({py} - e.a.y) - (e.b.y - e.a.y) * ({px} - e.a.x))".format(px=px, py=py)
+    edges = f"flatten(list_transform({rings}, lambda r: list_transform(range(1, len(r)), lambda i: {{'a': r[i], 'b': r[i + 1]}})))"
+    on = (
+        f"list_bool_or(list_transform({edges}, lambda e: {cross} = 0 AND {px} >= least(e.a.x, e.b.x) AND {px} <= greatest(e.a.x, e.b.x) "
+        f"AND {py} >= least(e.a.y, e.b.y) AND {py} <= greatest(e.a.y, e.b.y)))"
+    )
+    odd = (
+        f"list_sum(list_transform({edges}, lambda e: CASE WHEN (e.a.y > {py}) != (e.b.y > {py}) "
+        f"AND ({cross} > 0) = (e.b.y > e.a.y) THEN 1 ELSE 0 END)) % 2 = 1"
+    )
+    return (
+        f"(CASE WHEN {rings} IS NULL OR {px} IS NULL OR {py} IS NULL THEN NULL "
+        f"WHEN len({rings}) = 0 THEN false ELSE NOT coalesce({on}, false) AND coalesce({odd}, false) END)"
+    )
+
+
+def decimal(text: str) -> str:
+    """Trimmed decimal text as a finite double, else null."""
+    t = f"trim({text})"
+    v = f"CASE WHEN regexp_full_match({t}, '{_NUM}') THEN TRY_CAST({t} AS DOUBLE) END"
+    return f"(CASE WHEN isfinite({v}) THEN {v} END)"

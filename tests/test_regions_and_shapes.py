@@ -111,3 +111,14 @@ def test_spatial_sql_pushes_the_box_into_the_scan(spark, sf_mid):
     rows = df.collect()
     assert len(rows) == 10 and len({r.fid for r in rows}) == 10
     assert all(0 < r.geom.x < 180 and 0 < r.geom.y < 90 for r in rows)
+
+
+def test_polygon_jobs_match_sql(spark, sf_mid, data_root):
+    for sf in (sf_mid, f"{data_root}/odd"):
+        con = duck(sf)
+        assert_same(shapes.shape_rows_to_geometry(spark, sf), con, shapes.SHAPE_ROWS_TO_GEOMETRY_SQL)
+        assert_same(shapes.shape_contains_own_point(spark, sf), con, shapes.SHAPE_CONTAINS_OWN_POINT_SQL)
+        assert_same(shapes.polygon_text_rejects(spark, sf), con, shapes.POLYGON_TEXT_REJECTS_SQL)
+        assert_same(regions.events_in_areas(spark, sf), con, regions.EVENTS_IN_AREAS_SQL)
+        assert_same(regions.area_counts(spark, sf), con, regions.AREA_COUNTS_SQL)
+        assert_same(regions.area_daily_counts(spark, sf), con, regions.AREA_DAILY_COUNTS_SQL)
