@@ -126,3 +126,36 @@ def _contains_sql() -> str:
 SHAPE_CONTAINS_OWN_POINT_SQL = _contains_sql()
 
 POLYGON_TEXT_REJECTS_SQL = f"SELECT polygon_text, count(*) AS n FROM ({_shape_rows_sql()}) WHERE rings IS NULL GROUP BY 1"
+
+
+def _wkt_sql() -> str:
+    from atlasql.plans import sqltext as q
+
+    point = "CASE WHEN x IS NOT NULL AND y IS NOT NULL THEN {'x': x, 'y': y} END"
+    return (
+        "SELECT name, point_text, polygon_text, latitude, longitude, "
+        f"{q.point_text('pt')} AS point_wkt, {q.polygon_text('rings')} AS polygon_wkt "
+        f"FROM (SELECT *, {point} AS pt FROM ({_shape_rows_sql()}))"
+    )
+
+
+def _boxes_sql() -> str:
+    from atlasql.plans import sqltext as q
+
+    ok = (
+        "xmin IS NOT NULL AND ymin IS NOT NULL AND xmax IS NOT NULL AND ymax IS NOT NULL "
+        "AND NOT isnan(xmin) AND NOT isnan(ymin) AND NOT isnan(xmax) AND NOT isnan(ymax) AND xmin <= xmax AND ymin <= ymax"
+    )
+    ring = (
+        "[[{'x': xmin, 'y': ymin}, {'x': xmin, 'y': ymax}, {'x': xmax, 'y': ymax}, "
+        "{'x': xmax, 'y': ymin}, {'x': xmin, 'y': ymin}]]"
+    )
+    return (
+        "SELECT window_id, CASE WHEN ok THEN {'xmin': xmin, 'ymin': ymin, 'xmax': xmax, 'ymax': ymax, 'rings': rings} END AS box, "
+        f"CASE WHEN ok THEN {q.polygon_text('rings')} END AS box_wkt "
+        f"FROM (SELECT *, {ok} AS ok, {ring} AS rings FROM watch_windows)"
+    )
+
+
+GEOMETRY_TO_WKT_SQL = _wkt_sql()
+WINDOW_BOXES_SQL = _boxes_sql()

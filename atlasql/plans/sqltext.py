@@ -124,3 +124,33 @@ def decimal(text: str) -> str:
     t = f"trim({text})"
     v = f"CASE WHEN regexp_full_match({t}, '{_NUM}') THEN TRY_CAST({t} AS DOUBLE) END"
     return f"(CASE WHEN isfinite({v}) THEN {v} END)"
+
+
+def plain_number(v: str) -> str:
+    """Shortest plain decimal text of a double (no exponent, no trailing
+    zeros, zero as 0), from DuckDB's shortest round-trip text."""
+    expand = (
+        "list_transform([split_part(ltrim(s, '-'), 'e', 1)], lambda m: "
+        "list_transform([replace(m, '.', '')], lambda d: "
+        "list_transform([len(split_part(m, '.', 1)) + CAST(split_part(s, 'e', 2) AS INTEGER)], lambda k: "
+        "CASE WHEN k <= 0 THEN '0.' || repeat('0', -k) || d "
+        "WHEN k >= len(d) THEN d || repeat('0', k - len(d)) "
+        "ELSE substr(d, 1, k) || '.' || substr(d, k + 1) END)[1])[1])[1]"
+    )
+    body = f"CASE WHEN contains(s, 'e') THEN {expand} ELSE ltrim(s, '-') END"
+    trimmed = "CASE WHEN contains(b, '.') THEN regexp_replace(b, '\\.?0+$', '') ELSE b END"
+    signed = f"list_transform([{trimmed}], lambda t: CASE WHEN starts_with(s, '-') AND t != '0' THEN '-' || t ELSE t END)[1]"
+    return f"(CASE WHEN {v} IS NOT NULL THEN list_transform([CAST({v} AS VARCHAR)], lambda s: list_transform([{body}], lambda b: {signed})[1])[1] END)"
+
+
+def point_text(p: str) -> str:
+    return f"(CASE WHEN {p} IS NOT NULL THEN 'POINT (' || {plain_number(p + '.x')} || ' ' || {plain_number(p + '.y')} || ')' END)"
+
+
+def polygon_text(rings: str) -> str:
+    coords = f"lambda q: {plain_number('q.x')} || ' ' || {plain_number('q.y')}"
+    ring = f"lambda r: '(' || array_to_string(list_transform(r, {coords}), ', ') || ')'"
+    return (
+        f"(CASE WHEN {rings} IS NULL THEN NULL WHEN len({rings}) = 0 THEN 'POLYGON EMPTY' "
+        f"ELSE 'POLYGON (' || array_to_string(list_transform({rings}, {ring}), ', ') || ')' END)"
+    )

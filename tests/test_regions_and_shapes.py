@@ -122,3 +122,10 @@ def test_polygon_jobs_match_sql(spark, sf_mid, data_root):
         assert_same(regions.events_in_areas(spark, sf), con, regions.EVENTS_IN_AREAS_SQL)
         assert_same(regions.area_counts(spark, sf), con, regions.AREA_COUNTS_SQL)
         assert_same(regions.area_daily_counts(spark, sf), con, regions.AREA_DAILY_COUNTS_SQL)
+
+
+def test_text_jobs_match_sql(spark, sf_mid, data_root):
+    for sf in (sf_mid, f"{data_root}/odd"):
+        con = duck(sf)
+        assert_same(shapes.geometry_to_wkt(spark, sf), con, shapes.GEOMETRY_TO_WKT_SQL)
+        assert_same(shapes.window_boxes(spark, sf), con, shapes.WINDOW_BOXES_SQL)
