@@ -87,3 +87,24 @@ def test_windowed_counts_drop_only_late_rows(spark, sf_small):
     assert 0 < out.agg(F.sum("n")).first()[0] <= total
     span = F.unix_micros("window_end") - F.unix_micros("window_start")
     assert out.where((span != 86_400_000_000) | (F.unix_micros("window_start") % 86_400_000_000 != 0)).count() == 0
+
+
+def test_stream_ingest_creates_and_merges(spark, sf_small):
+    from atlasql.operators.ingest import LINE_SCHEMA
+    from atlasql.plans import ingest
+    from atlasql.sources import feature_store as store
+
+    base = tempfile.mkdtemp(prefix="istream-")
+    lines = spark.read.schema(LINE_SCHEMA).parquet(f"{sf_small}/event_lines.parquet")
+    lines.repartition(3).write.parquet(os.path.join(base, "staged"))
+    staged = sorted(p for p in os.listdir(os.path.join(base, "staged")) if p.endswith(".parquet"))
+    inbox = os.path.join(base, "inbox")
+    os.makedirs(inbox)
+    for part in (staged[:1], staged[1:]):
+        for p in part:
+            os.link(os.path.join(base, "staged", p), os.path.join(inbox, p))
+        s = spark.readStream.schema(LINE_SCHEMA).option("maxFilesPerTrigger", 1).parquet(inbox)
+        jobs.ingest_lines(s, f"{base}/table", f"{base}/ck", available_now=True).awaitTermination()
+    got = {tuple(r) for r in store.read_table(spark, f"{base}/table").drop("ym").collect()}
+    want = {tuple(r) for r in ingest.ingest_event_lines(spark, sf_small).collect()}
+    assert got == want
