@@ -133,3 +133,23 @@ def test_ingest_jobs_match_sql(spark, data_root, which):
     assert_same(ingest.quarantine_summary_by_file(spark, sf), con, ingest.QUARANTINE_SUMMARY_BY_FILE_SQL)
     assert_same(ingest.event_version_history(spark, sf), con, ingest.EVENT_VERSION_HISTORY_SQL)
     assert_same(ingest.upsert_event_lines_into_features(spark, sf), con, ingest.UPSERT_EVENT_LINES_INTO_FEATURES_SQL)
+
+
+def test_upsert_rewrites_only_files_holding_changed_ids(spark, sf_mid):
+    root = os.path.join(tempfile.mkdtemp(prefix="upsert-"), "t")
+    feats = spark.read.parquet(f"{sf_mid}/geo_events.parquet")
+    store.write_table(feats, root, partitions=64)
+    before = store.read_commit(spark, root)["months"]
+    # made up for the test: a new version of one stored feature and one new feature
+    one = feats.orderBy("fid").limit(1).withColumn("ingested_at", F.col("ingested_at") + F.expr("INTERVAL 1 DAY"))
+    new = one.withColumn("fid", F.lit(9_000_000_000_000).cast("long"))
+    ingest.upsert_into_table(spark, root, one.unionByName(new))
+    after = store.read_commit(spark, root)["months"]
+    old_files = {f for fs in before.values() for f in fs}
+    new_files = {f for fs in after.values() for f in fs}
+    assert len(old_files - new_files) == 1
+    assert 1 <= len(new_files - old_files) <= 2
+    rows = store.read_table(spark, root)
+    assert rows.count() == feats.count() + 1
+    changed = rows.where(F.col("fid") == one.first().fid).first()
+    assert changed.ingested_at == one.first().ingested_at
