@@ -53,3 +53,19 @@ def test_sql_and_dataframe_forms_agree(spark, sf_mid):
     a = sorted(map(repr, sql_rows.select(*cols).collect()))
     b = sorted(map(repr, df_rows.select(*cols).collect()))
     assert a == b
+
+
+def test_select_and_take(spark, sf_mid):
+    import duckdb
+
+    from atlasql.operators.selection import select_attributes, take_features
+
+    spark.conf.set("spark.sql.maxMetadataStringLength", "100000")
+    feats = load_features(spark, sf_mid)
+    picked = select_attributes(feats, ["fid", "dtg"])
+    assert picked.columns == ["fid", "dtg", "geom"]
+    assert "ReadSchema: struct<fid:bigint,dtg:timestamp,geom:struct<x:double,y:double>>" in _plan(picked)
+    top = [r.fid for r in take_features(picked, 10, ["fid"]).collect()]
+    want = [r[0] for r in duckdb.connect().execute(f"SELECT fid FROM '{sf_mid}/geo_events.parquet' ORDER BY fid LIMIT 10").fetchall()]
+    assert top == want
+    assert take_features(picked, 7).count() == 7
