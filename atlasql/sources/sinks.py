@@ -15,8 +15,10 @@ GEOJSON_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"
 
 
 def write_counts(df: DataFrame, path: str, key: str, n: str = "n") -> None:
-    """Write one ``key<TAB>n`` text line per row, in no set order."""
-    lines = df.select(F.concat_ws("\t", F.col(key).cast("string"), F.col(n).cast("string")).alias("value"))
+    """Write one ``key<TAB>n`` text line per row, in no set order; a null
+    key or count is written as an empty field."""
+    text = [F.coalesce(F.col(c).cast("string"), F.lit("")) for c in (key, n)]
+    lines = df.select(F.concat(text[0], F.lit("\t"), text[1]).alias("value"))
     lines.write.mode("errorifexists").text(path)
 
 
