@@ -109,6 +109,8 @@ def kmeans_hotspots(spark: SparkSession, catalog: str, k: int = 8, seed: int = 7
     from pyspark.ml.feature import VectorAssembler
 
     pts = reference_selection(spark, catalog).select(F.col("geom.x").alias("x"), F.col("geom.y").alias("y"))
+    if pts.limit(1).count() == 0:
+        return spark.createDataFrame([], "centre int, x double, y double, n bigint, sse double")
     vec = VectorAssembler(inputCols=["x", "y"], outputCol="features").transform(pts)
     model = KMeans(k=k, seed=seed, maxIter=50, tol=1e-9).fit(vec)
     centres = spark.createDataFrame(
