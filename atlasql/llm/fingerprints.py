@@ -23,6 +23,12 @@ BIN_BITS, KEPT_BITS, WORDS = 7, 8, 5
 BINS = 1 << BIN_BITS
 
 
+# The highest hash of each bin, in the order of the sorted hashes.
+_NONE = [((b - BINS // 2) << (64 - BIN_BITS)) | ((1 << (64 - BIN_BITS)) - 1) for b in range(BINS)]
+_EMPTY = (1 << (64 - BIN_BITS)) - 1
+_TRIES = 8
+
+
 def _bin(h: Column) -> Column:
     return F.shiftright(h, 64 - BIN_BITS)
 
@@ -37,35 +43,43 @@ def _shingles(words: Column) -> Column:
     return bound(F.transform(words, lambda w: F.xxhash64(w)), runs)
 
 
-def fingerprint(text: Column) -> Column:
-    """256 hexadecimal digits; empty for a text without words and for null.
-    Equal texts have equal fingerprints."""
-    low = F.lit((1 << KEPT_BITS) - 1)
+def bins(text: Column) -> Column:
+    """The kept bits of each of the 128 bins, as bytes; an empty array for a
+    text without words and for null."""
 
     def least(h: Column) -> Column:
         return F.filter(h, lambda x, i: F.coalesce(_bin(x) != _bin(F.get(h, i - 1)), F.lit(True)))
 
-    def filled(mins: Column) -> Column:
+    def dense(mins: Column) -> Column:
+        filled = lambda m: F.when(m.bitwiseAND(F.lit(_EMPTY)) != _EMPTY, m)
+
         def borrowed(b: Column) -> Column:
-            ranked = F.transform(mins, lambda m: F.xxhash64(b, _bin(m)).bitwiseAND(F.lit(-1 << KEPT_BITS)).bitwiseOR(m.bitwiseAND(low)))
-            return F.array_min(ranked)
+            tries = [filled(F.get(mins, F.xxhash64(b, F.lit(t)).bitwiseAND(F.lit(BINS - 1)).cast("int"))) for t in range(_TRIES)]
+            # where few bins are filled: the one of least hash together with b
+            ranked = F.array_min(F.transform(F.filter(mins, lambda m: filled(m).isNotNull()), lambda m: F.struct(F.xxhash64(b, _bin(m)).alias("rank"), m.alias("m"))))
+            return F.coalesce(*tries, ranked["m"])
+
+        return F.transform(mins, lambda m, b: F.coalesce(filled(m), borrowed(b))).cast("array<bigint>")
+
+    def kept(h: Column) -> Column:
+        every = F.sort_array(F.concat(h, F.array(*map(F.lit, _NONE))))
+        low = F.transform(bound(bound(every, least), dense), lambda m: (m.bitwiseAND(F.lit(255)) - 128).cast("tinyint"))
+        return F.when(F.size(h) > 0, low).otherwise(F.array().cast("array<tinyint>"))
 
-        def by_bin(bins: Column) -> Column:
-            bin_numbers = F.sequence(F.lit(-BINS // 2).cast("long"), F.lit(BINS // 2 - 1).cast("long"))
-            return F.transform(bin_numbers, lambda b: bound(F.array_position(bins, b), lambda p: F.when(p > 0, F.get(mins, p.cast("int") - 1)).otherwise(borrowed(b))))
+    return bound(_shingles(words_of(text)), kept)
 
-        every = F.when(F.size(mins) == BINS, mins).when(F.size(mins) > 0, bound(F.transform(mins, _bin), by_bin)).otherwise(F.array().cast("array<bigint>"))
-        return F.array_join(F.transform(every, lambda x: F.lpad(F.hex(x.bitwiseAND(low)), KEPT_BITS // 4, "0")), "")
 
-    return F.lower(bound(F.sort_array(_shingles(words_of(text))), lambda h: bound(least(h), filled)))
+def fingerprint(bins: Column) -> Column:
+    """Bins as 256 hexadecimal digits.  Equal texts have equal fingerprints."""
+    digits = F.array(*(F.lit(f"{i:02x}") for i in range(256)))
+    return F.array_join(F.transform(bins, lambda b: F.get(digits, b.cast("int") + 128)), "")
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """Estimated Jaccard similarity (0 to 1) of the texts behind two
-    fingerprints.  Two texts without words are alike, 1; one without words and
-    one with are not, 0."""
-    digits = KEPT_BITS // 4
-    equal = F.size(F.filter(F.sequence(F.lit(0), F.lit(BINS - 1)), lambda i: F.substr(a, i * digits + 1, F.lit(digits)) == F.substr(b, i * digits + 1, F.lit(digits))))
+    """Estimated Jaccard similarity (0 to 1) of the texts behind two arrays of
+    bins.  Two texts without words are alike, 1; one without words and one with
+    are not, 0."""
+    equal = F.aggregate(F.zip_with(a, b, lambda x, y: F.when(x == y, 1).otherwise(0)), F.lit(0), lambda n, x: n + x)
     chance = 1.0 / (1 << KEPT_BITS)
     corrected = F.greatest((equal / BINS - chance) / (1 - chance), F.lit(0.0))
-    return F.when(a == b, 1.0).when((a == "") | (b == ""), 0.0).otherwise(corrected)
+    return F.when(F.size(a) == F.size(b), F.when(F.size(a) == 0, 1.0).otherwise(corrected)).otherwise(0.0)

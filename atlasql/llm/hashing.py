@@ -71,18 +71,23 @@ def text_blocks(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]
         row = end
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """``(hashes, word bounds per text, byte starts, byte ends)`` of a block."""
+def word_places(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First byte of each word of a block, and the one after its last."""
     n = len(data)
     inside = ~IS_SPACE[data]
     opens = np.zeros(n + 1, dtype=bool)
     opens[offsets] = True
     before = np.zeros(n, dtype=bool)
     before[1:] = inside[:-1]
-    starts = np.flatnonzero(inside & (~before | opens[:n]))
     after = np.zeros(n, dtype=bool)
     after[:-1] = inside[1:]
-    ends = np.flatnonzero(inside & (~after | opens[1:])) + 1
+    return np.flatnonzero(inside & (~before | opens[:n])), np.flatnonzero(inside & (~after | opens[1:])) + 1
+
+
+def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """``(hashes, word bounds per text, byte starts, byte ends)`` of a block."""
+    n = len(data)
+    starts, ends = word_places(data, offsets)
     power, inverse = _block_powers() if n < 2 * BLOCK_BYTES else (_powers(_BASE, n + 1), _powers(_BASE_INVERSE, n + 1))
     sums = np.zeros(n + 1, dtype=np.uint64)
     np.cumsum(BYTE_CODES[data] * power[:n], out=sums[1:])

@@ -10,11 +10,16 @@ close too.  Everything follows from the data: reruns take the same documents.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from atlasql.llm.hashing import text_blocks, word_places
 from atlasql.llm.storage import stored
-from atlasql.llm.words import words_of
+from atlasql.llm.workers import share_library
 
 SEEDS = 32
 
@@ -54,16 +59,20 @@ def _copies(seed: Column, key: Column, rate: Column | None = None) -> Column:
     return (F.floor(rate) + F.when(draw < rate - F.floor(rate), 1).otherwise(0)).cast("int")
 
 
+def _sizes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The last column, a text, becomes its number of words."""
+    for batch in batches:
+        counts = [np.diff(np.searchsorted(word_places(data, offsets)[0], offsets)) for _, data, offsets in text_blocks(batch.columns[-1])]
+        yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(np.concatenate(counts or [np.zeros(0, np.int64)]))], [*batch.schema.names[:-1], "size"])
+
+
 def source_rates(docs: DataFrame, id_col: str, text_col: str, source_col: str, weights: tuple[float, ...], most: float) -> tuple[DataFrame, DataFrame]:
     """The rows ``(id, source, size, key)`` and the table ``(of, source_size,
     target, rate, seed)`` with one row per source."""
-    rows = docs.select(
-        F.col(id_col).alias("id"),
-        F.col(source_col).alias("source"),
-        F.size(words_of(F.col(text_col))).cast("long").alias("size"),
-        F.xxhash64(id_col, text_col).alias("key"),
-    )
-    rows = stored(rows, "mixing-sizes")
+    share_library(docs.sparkSession)
+    rows = docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"), F.xxhash64(id_col, text_col).alias("key"), F.col(text_col).alias("text"))
+    kinds = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rows.schema.fields[:-1])
+    rows = stored(rows.mapInArrow(_sizes, f"{kinds}, size long"), "mixing-sizes")
     targets = source_targets(rows.groupBy("source").agg(F.sum("size").alias("source_size")), weights, most)
     rate = F.when(F.col("source_size") > 0, F.least(F.lit(float(most)), F.col("target") / F.col("source_size"))).otherwise(0.0)
     targets = targets.withColumn("rate", rate).withColumnRenamed("source", "of")

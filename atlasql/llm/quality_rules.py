@@ -19,10 +19,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from atlasql.llm.storage import stored
-from atlasql.llm.words import SPACES, bound, words_of
+from atlasql.llm.words import bound, words_of
 
 WINDOW = 5
-SYMBOLS = "#*$%&|<>"
+SYMBOLS = "[#*$%&|<>]"
 FENCE = 3.0
 # Texts that a group needs for thresholds of its own.
 LEAST_TEXTS = 200
@@ -49,7 +49,8 @@ def _repeated_words(words: Column) -> Column:
         place = lambda p: p.bitwiseAND(F.lit(mask)).cast("int")
 
         def starts(s: Column) -> Column:
-            same = lambda p, q: F.coalesce(F.get(w, place(p)) == F.get(w, place(q)), F.lit(False))
+            alike = lambda p, q: F.coalesce(F.shiftright(p, POSITION_BITS) == F.shiftright(q, POSITION_BITS), F.lit(False))
+            same = lambda p, q: alike(p, q) & (F.get(w, place(p)) == F.get(w, place(q)))
             twice = F.filter(s, lambda p, i: same(p, F.get(s, i - 1)) | same(p, F.get(s, i + 1)))
             return F.sort_array(F.transform(twice, place))
 
@@ -66,12 +67,11 @@ def _repeated_words(words: Column) -> Column:
 def text_measures(text: Column) -> dict[str, Column]:
     """Counts of a text that need no comparison; all 0 for a null text."""
     text = F.coalesce(text, F.lit(""))
-    lines = F.filter(F.split(text, "\n"), lambda line: F.length(F.translate(line, SPACES, "")) > 0)
-    both = bound(words_of(text), lambda w: F.struct(F.size(w).cast("long").alias("n"), _repeated_words(w).alias("repeated")))
+    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike("[^\\x20\\x09-\\x0D]"))
+    words = lambda w: F.struct(F.size(w).cast("long").alias("n"), F.length(F.array_join(w, "")).cast("long").alias("chars"), _repeated_words(w).alias("repeated"))
     return {
-        "words": both,
-        "word_chars": F.length(F.translate(text, SPACES, "")).cast("long"),
-        "n_symbols": (F.length(text) - F.length(F.translate(text, SYMBOLS, ""))).cast("long"),
+        "words": bound(words_of(text), words),
+        "n_symbols": F.regexp_count(text, F.lit(SYMBOLS)).cast("long"),
         "lines": bound(lines, lambda x: F.struct(F.size(x).cast("long").alias("n"), (F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("repeated"))),
     }
 
@@ -88,7 +88,7 @@ def quality_verdicts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         "lang",
         "source",
         F.col("words.n").alias("n_words"),
-        "word_chars",
+        F.col("words.chars").alias("word_chars"),
         "n_symbols",
         F.col("lines.repeated").alias("n_dup_lines"),
         F.col("words.repeated").alias("n_repeat_words"),

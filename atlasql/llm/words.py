@@ -5,12 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Words are runs of other characters than these: space, and 0x09 to 0x0D.
-SPACES = " \t\n\x0b\f\r"
-
 
 def words_of(text: Column) -> Column:
-    """The words of a text in order; an empty array for a null text."""
+    """The words of a text in order: runs of characters other than the space and
+    0x09 to 0x0D.  An empty array for a null text."""
     return F.filter(F.split(F.coalesce(text, F.lit("")), "[\\x20\\x09-\\x0D]+"), lambda w: w != "")
 
 
