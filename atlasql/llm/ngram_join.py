@@ -16,7 +16,9 @@ that cannot matter:
   without forming all their pairs.
 * **Bitmap signatures.**  In tiles that still hold several components,
   members of different components are compared by parity bitmaps of their
-  sets: the differing bits bound the overlap from above.  Tiles of more than
+  sets: the differing bits bound the overlap from above.  The closest member
+  of each component is tried first, all members where that left components
+  apart.  Tiles of more than
   ``TILE_ROWS`` sets are cut into blocks that meet pairwise in separate tasks.
 * **Exact intersection.**  Surviving pairs are decided on the sorted arrays of
   both texts' shingle hashes (64 bits).
@@ -102,8 +104,8 @@ def _digests(sets: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 
 def bitmap_bits(size: int) -> int:
-    """Bits of a set's bitmap: a power of two, at least four for each shingle."""
-    return 1 << max(6, (4 * size - 1).bit_length())
+    """Bits of a set's bitmap: a power of two, at least eight for each shingle."""
+    return 1 << max(6, (8 * size - 1).bit_length())
 
 
 def _bitmap(shingles: np.ndarray) -> bytes:
@@ -222,32 +224,39 @@ def _bitmaps(n: int):
     return run
 
 
-def _pairs_by_bitmap(threshold: float):
+def _pairs_by_bitmap(threshold: float, closest: bool):
+    """Pairs of different components whose bitmaps allow a link; with
+    ``closest`` only the nearest member of each component for each set."""
     t = Fraction(str(threshold))
     low, high = t.denominator - t.numerator, t.denominator + t.numerator
 
     def close(rows: list[tuple]) -> Iterator[tuple[int, int]]:
-        """Pairs of different components whose bitmaps allow a link; in a tile
-        that joins two blocks, only pairs across them."""
+        """In a tile that joins two blocks, only pairs across them."""
         words = min(len(r[4]) for r in rows) // 8
         maps = np.stack([_folded(np.frombuffer(r[4], dtype=np.uint64), words) for r in rows])
-        digest = np.array([r[0] for r in rows])
-        label = np.array([r[1] for r in rows])
-        block = np.array([r[2] for r in rows])
-        size = np.array([r[3] for r in rows])
+        digest, label, block, size = (np.array([r[i] for r in rows]) for i in range(4))
         across = len(np.unique(block)) > 1
         for i in range(len(rows) - 1):
             j = np.flatnonzero((label[i + 1 :] != label[i]) & ((block[i + 1 :] != block[i]) | (not across))) + i + 1
             if len(j):
                 differ = np.bitwise_count(maps[j] ^ maps[i]).sum(axis=1, dtype=np.int64)
-                for k in j[high * differ <= low * (size[j] + size[i])]:
-                    yield (digest[i], digest[k]) if digest[i] < digest[k] else (digest[k], digest[i])
+                near = high * differ <= low * (size[j] + size[i])
+                j, differ = j[near], differ[near]
+                if closest and len(j) > 1:
+                    j = j[np.argsort(differ, kind="stable")]
+                    j = j[np.unique(label[j], return_index=True)[1]]
+                for k in digest[j].tolist():
+                    yield min(int(digest[i]), k), max(int(digest[i]), k)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, key = [], None
+        held, key, told = [], None, set()
 
         def flush() -> pa.RecordBatch:
-            found = set(close(held)) if len(held) > 1 else ()
+            if len(told) > 1_000_000:
+                told.clear()
+            # most pairs share several tiles
+            found = [p for p in set(close(held)) if p not in told] if len(held) > 1 else []
+            told.update(found)
             return pa.RecordBatch.from_arrays([pa.array([x for x, _ in found], pa.int64()), pa.array([y for _, y in found], pa.int64())], ["a", "b"])
 
         for batch in batches:
@@ -273,6 +282,29 @@ def _decide(docs: DataFrame, sets: DataFrame, pairs: DataFrame, n: int, threshol
     return both.mapInArrow(_verified(n, threshold), "src long, dst long").distinct()
 
 
+def _mixed_tile_pairs(members: DataFrame, label: DataFrame, maps: DataFrame, threshold: float, closest: bool) -> DataFrame:
+    """``(a, b)``: digests to compare, from the tiles with several components."""
+    labelled = members.join(label, "digest")
+    split = labelled.groupBy("tile").agg(F.count("*").alias("n"), F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
+    blocks = labelled.join(split.select("tile", F.ceil(F.col("n") / TILE_ROWS).cast("int").alias("blocks")), "tile")
+    blocks = stored(blocks.withColumn("block", F.expr("int(pmod(xxhash64(digest), blocks))")), "ngram-mixed-tiles")
+    maps = stored(maps.join(blocks.select("digest").distinct(), "digest", "left_semi").dropDuplicates(["digest"]), "ngram-bitmaps")
+    meet = blocks.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    meet = meet.select("tile", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "digest", "label", "block").join(maps, "digest")
+    meet = meet.select("tile", "i", "j", "digest", "label", "block", "size", "bitmap").repartition("tile", "i", "j").sortWithinPartitions("tile", "i", "j")
+    return stored(meet.mapInArrow(_pairs_by_bitmap(threshold, closest), "a long, b long").distinct(), "ngram-close-pairs")
+
+
+def _joined(label: DataFrame, links: DataFrame) -> DataFrame:
+    """``label`` (digest, label) after joining the components that ``links`` connect."""
+    ends = links.join(label.select(F.col("digest").alias("src"), F.col("label").alias("u")), "src").join(
+        label.select(F.col("digest").alias("dst"), F.col("label").alias("v")), "dst"
+    )
+    joined = connected_components(label.select(F.col("label").alias("node")), ends.select(F.col("u").alias("src"), F.col("v").alias("dst")))
+    joined = joined.select(F.col("node").alias("before"), F.col("label").alias("after"))
+    return stored(label.join(joined, label["label"] == joined["before"]).select("digest", F.col("after").alias("label")), "ngram-components")
+
+
 def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5, threshold: float = 0.8) -> DataFrame:
     """``(<id_col>, n_shingles, component_id)``, one row for each row of
     ``docs``: the size of its shingle set, and the least id that it reaches by
@@ -294,32 +326,13 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     label = stored(label, "ngram-components")
 
     # tiles that still hold several components
-    members = shared.select("tile", "digest").union(shared.select("tile", F.col("first").alias("digest")).distinct()).join(label, "digest")
-    split = members.groupBy("tile").agg(F.count("*").alias("n"), F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
-    blocks = members.join(split.select("tile", F.ceil(F.col("n") / TILE_ROWS).cast("int").alias("blocks")), "tile")
-    blocks = stored(blocks.withColumn("block", F.expr("int(pmod(xxhash64(digest), blocks))")), "ngram-mixed")
-    maps = (
-        docs.join(sets.join(blocks.select("digest").distinct(), "digest", "left_semi").select(F.col("owner").alias("id")), "id", "left_semi")
-        .select("text")
-        .mapInArrow(_bitmaps(words), "digest long, size long, bitmap binary")
-        .dropDuplicates(["digest"])
-    )
-    meet = blocks.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    meet = meet.select("tile", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "digest", "label", "block").join(maps, "digest")
-    close = (
-        meet.select("tile", "i", "j", "digest", "label", "block", "size", "bitmap")
-        .repartition("tile", "i", "j")
-        .sortWithinPartitions("tile", "i", "j")
-        .mapInArrow(_pairs_by_bitmap(threshold), "a long, b long")
-        .distinct()
-    )
-    late = stored(_decide(docs, sets, close, words, threshold), "ngram-late-links")
-    ends = late.join(label.select(F.col("digest").alias("src"), F.col("label").alias("u")), "src").join(
-        label.select(F.col("digest").alias("dst"), F.col("label").alias("v")), "dst"
-    )
-    joined = connected_components(label.select(F.col("label").alias("node")), ends.select(F.col("u").alias("src"), F.col("v").alias("dst")))
-    final = label.join(joined.select(F.col("node").alias("label"), F.col("label").alias("component")), "label").select("digest", "component")
-    owners = final.join(sets.groupBy("digest").agg(F.min("owner").alias("owner")), "digest")
+    members = shared.select("tile", "digest").union(shared.select("tile", F.col("first").alias("digest")).distinct())
+    maps = docs.select("text").mapInArrow(_bitmaps(words), "digest long, size long, bitmap binary")
+    for closest in (True, False):
+        close = _mixed_tile_pairs(members, label, maps, threshold, closest)
+        late = stored(_decide(docs, sets, close, words, threshold), "ngram-late-links")
+        label = _joined(label, late)
+    owners = label.withColumnRenamed("label", "component").join(sets.groupBy("digest").agg(F.min("owner").alias("owner")), "digest")
     named = owners.join(owners.groupBy("component").agg(F.min("owner").alias("component_id")), "component").select("digest", "component_id")
     out = rows.where("n_shingles > 0").join(named, "digest").select("id", "n_shingles", "component_id")
     empty = rows.where("n_shingles = 0").select("id", "n_shingles", F.col("id").alias("component_id"))
