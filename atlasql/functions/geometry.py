@@ -53,7 +53,9 @@ DECIMAL_RE = rf"^{NUMBER_RE}$"
 # recurse once per vertex: every "x y" pair becomes the letter P, spaces are
 # dropped, and the skeleton must read POLYGON((P,P,...),(P,...)) with no two
 # P or two commas in a row.
-SKELETON_RE = r"^POLYGON\(\(P[P,]*\)(?:,\(P[P,]*\))*\)$"
+SKELETON_RE = r"^POLYGON\(\(#[#,]*\)(?:,\(#[#,]*\))*\)$"
+# The keyword in one piece, before white space is taken out.
+KEYWORD_RE = r"(?i)^\s*POLYGON\s*\("
 
 
 def _col(c) -> Column:
@@ -94,8 +96,8 @@ def _ring_points(ring_text: Column) -> Column:
     def to_point(pair: Column) -> Column:
         parts = F.split(F.trim(pair), r"\s+")
         return F.struct(
-            parts.getItem(0).try_cast("double").alias("x"),
-            parts.getItem(1).try_cast("double").alias("y"),
+            F.get(parts, F.lit(0)).try_cast("double").alias("x"),
+            F.get(parts, F.lit(1)).try_cast("double").alias("y"),
         )
 
     return F.transform(pairs, to_point)
@@ -125,10 +127,13 @@ def polygon_rings(text) -> Column:
 def well_formed_polygon_text(text) -> Column:
     """Whether text has the shape of a polygon with at least one ring (see
     ``SKELETON_RE``); ring sizes and closure are checked after decoding."""
-    skeleton = F.regexp_replace(F.regexp_replace(F.upper(_col(text)), PAIR_RE, "P"), r"\s+", "")
+    t = _col(text)
+    skeleton = F.regexp_replace(F.regexp_replace(F.upper(t), PAIR_RE, "#"), r"\s+", "")
     return (
-        skeleton.rlike(SKELETON_RE)
-        & ~skeleton.contains("PP")
+        t.rlike(KEYWORD_RE)
+        & ~t.contains("#")
+        & skeleton.rlike(SKELETON_RE)
+        & ~skeleton.contains("##")
         & ~skeleton.contains(",,")
         & ~skeleton.contains(",)")
     )

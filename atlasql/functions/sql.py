@@ -19,7 +19,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from atlasql.functions.geometry import DECIMAL_RE, EMPTY_POLYGON_RE, PAIR_RE, SKELETON_RE
+from atlasql.functions.geometry import DECIMAL_RE, EMPTY_POLYGON_RE, KEYWORD_RE, PAIR_RE, SKELETON_RE
 
 POINT_SQL_TYPE = "STRUCT<x: DOUBLE, y: DOUBLE>"
 POLYGON_SQL_TYPE = (
@@ -61,18 +61,19 @@ FUNCTIONS = {
         "ARRAY<ARRAY<STRUCT<x: DOUBLE, y: DOUBLE>>>",
         "transform(regexp_extract_all(wkt, " + _lit(r"\(([^()]*)\)") + ", 1), "
         "r -> transform(split(trim(r), " + _lit(r"\s*,\s*") + "), "
-        "p -> named_struct('x', try_cast(split(trim(p), " + _lit(r"\s+") + ")[0] AS DOUBLE), "
-        "'y', try_cast(split(trim(p), " + _lit(r"\s+") + ")[1] AS DOUBLE))))",
+        "p -> named_struct('x', try_cast(get(split(trim(p), " + _lit(r"\s+") + "), 0) AS DOUBLE), "
+        "'y', try_cast(get(split(trim(p), " + _lit(r"\s+") + "), 1) AS DOUBLE))))",
     ),
     "_st_skeleton": (
         "wkt STRING",
         "STRING",
-        f"regexp_replace(regexp_replace(upper(wkt), {_lit(PAIR_RE)}, 'P'), {_lit(r'\s+')}, '')",
+        f"regexp_replace(regexp_replace(upper(wkt), {_lit(PAIR_RE)}, '#'), {_lit(r'\s+')}, '')",
     ),
     "_st_wellFormed": (
         "wkt STRING",
         "BOOLEAN",
-        f"_st_skeleton(wkt) RLIKE {_lit(SKELETON_RE)} AND NOT contains(_st_skeleton(wkt), 'PP') "
+        f"wkt RLIKE {_lit(KEYWORD_RE)} AND NOT contains(wkt, '#') "
+        f"AND _st_skeleton(wkt) RLIKE {_lit(SKELETON_RE)} AND NOT contains(_st_skeleton(wkt), '##') "
         "AND NOT contains(_st_skeleton(wkt), ',,') AND NOT contains(_st_skeleton(wkt), ',)')",
     ),
     "_st_polygonFromRings": (
