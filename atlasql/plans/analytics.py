@@ -100,10 +100,11 @@ def hot_cell_clusters(spark: SparkSession, catalog: str, bits: int = 25, min_row
 # ------------------------------------------------------------ k-means
 
 
-def kmeans_hotspots(spark: SparkSession, catalog: str, k: int = 8, seed: int = 7) -> DataFrame:
+def kmeans_hotspots(spark: SparkSession, catalog: str, k: int = 8, seed: int = 7, starts: int = 12) -> DataFrame:
     """Eight centres of the reference selection minimising the squared
     distance of each feature to its nearest centre (Spark ML k-means with
-    k-means|| initialisation, distributed over the rows), with the number of
+    k-means|| initialisation, distributed over the rows; the best of ``starts``
+    runs, as each ends in a local minimum), with the number of
     features and the summed squared distance of each centre."""
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import VectorAssembler
@@ -112,7 +113,10 @@ def kmeans_hotspots(spark: SparkSession, catalog: str, k: int = 8, seed: int = 7
     if pts.limit(1).count() == 0:
         return spark.createDataFrame([], "centre int, x double, y double, n bigint, sse double")
     vec = VectorAssembler(inputCols=["x", "y"], outputCol="features").transform(pts)
-    model = KMeans(k=k, seed=seed, maxIter=50, tol=1e-9).fit(vec)
+    vec = vec.select("x", "y", "features").persist()
+    runs = (KMeans(k=k, seed=seed + i, maxIter=50, tol=1e-6).fit(vec) for i in range(starts))
+    model = min(runs, key=lambda m: m.summary.trainingCost)
+    vec.unpersist()
     centres = spark.createDataFrame(
         [(i, float(c[0]), float(c[1])) for i, c in enumerate(model.clusterCenters())], "centre int, x double, y double"
     )

@@ -285,8 +285,23 @@ def square_polygon_count_and_sample(spark: SparkSession, catalog: str, n: int =
     return inside.select("fid", "dtg", "geom").limit(n).withColumn("n_total", total)
 
 
+def country_relations_by_month(spark: SparkSession, catalog: str) -> DataFrame:
+    """Per UTC month and directed pair of acting and receiving country, the
+    events and their mean impact score."""
+    known = load_features(spark, catalog).where("dtg is not null and actor1_country is not null and actor2_country is not null")
+    score = F.when(~F.isnan("goldstein"), F.col("goldstein"))
+    return known.groupBy(month_text("dtg").alias("ym"), "actor1_country", "actor2_country").agg(F.count("*").alias("n"), F.avg(score).alias("mean_goldstein"))
+
+
+COUNTRY_RELATIONS_BY_MONTH_SQL = f"""
+SELECT {q.utc_month('dtg')} AS ym, actor1_country, actor2_country, count(*) AS n,
+       avg(goldstein) FILTER (WHERE NOT isnan(goldstein)) AS mean_goldstein
+FROM geo_events WHERE dtg IS NOT NULL AND actor1_country IS NOT NULL AND actor2_country IS NOT NULL GROUP BY ALL
+"""
+
+
 def feature_table_quality(spark: SparkSession, catalog: str) -> DataFrame:
-    """One row of health figures for the feature table, from a single scan:
+    """One row of health figures for the feature table:
     rows, missing times and points, bad coordinates, repeated ids, the time
     range and rows stored more than 48 hours after their event."""
     f = load_features(spark, catalog)
@@ -295,24 +310,20 @@ def feature_table_quality(spark: SparkSession, catalog: str) -> DataFrame:
         x.isNull() | y.isNull() | F.isnan(x) | F.isnan(y) | (x < -180) | (x > 180) | (y < -90) | (y > 90)
     )
     late = micros_between("ingested_at", "dtg") > F.lit(48 * 3600 * 1_000_000)
-    per_fid = f.groupBy("fid").agg(
-        F.count(F.lit(1)).alias("k"),
-        F.count_if(F.col("dtg").isNull()).alias("null_dtg"),
-        F.count_if(F.col("geom").isNull()).alias("null_geom"),
-        F.count_if(F.coalesce(bad, F.lit(False))).alias("bad"),
-        F.min("dtg").alias("lo"),
-        F.max("dtg").alias("hi"),
-        F.count_if(F.coalesce(late, F.lit(False))).alias("late"),
+    count_if = lambda c, name: F.count_if(F.coalesce(c, F.lit(False))).alias(name)
+    figures = f.agg(
+        F.count("*").alias("n_rows"),
+        count_if(F.col("dtg").isNull(), "n_null_dtg"),
+        count_if(F.col("geom").isNull(), "n_null_geom"),
+        count_if(bad, "n_bad_geom"),
+        F.min("dtg").alias("min_dtg"),
+        F.max("dtg").alias("max_dtg"),
+        count_if(late, "n_late"),
     )
-    return per_fid.agg(
-        F.sum("k").cast("long").alias("n_rows"),
-        F.sum("null_dtg").cast("long").alias("n_null_dtg"),
-        F.sum("null_geom").cast("long").alias("n_null_geom"),
-        F.sum("bad").cast("long").alias("n_bad_geom"),
-        (F.sum("k") - F.count(F.lit(1))).cast("long").alias("n_repeated_fid"),
-        F.min("lo").alias("min_dtg"),
-        F.max("hi").alias("max_dtg"),
-        F.sum("late").cast("long").alias("n_late"),
+    # only ids are shuffled
+    ids = f.groupBy("fid").count().agg(F.count("*").alias("n_ids"))
+    return figures.join(ids, F.lit(True)).select(
+        "n_rows", "n_null_dtg", "n_null_geom", "n_bad_geom", (F.col("n_rows") - F.col("n_ids")).alias("n_repeated_fid"), "min_dtg", "max_dtg", "n_late"
     )
 
 

@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from atlasql.constants import REFERENCE_BOX, REFERENCE_PERIOD
+from atlasql.constants import REFERENCE_BOX, REFERENCE_PERIOD, SQUARE_WKT
+from atlasql.functions.geometry import parse_constant_polygon
 from atlasql.operators.selection import Box, Period, bbox_predicate, during_predicate, filter_space_time, polygon_predicate
 from atlasql.plans import sqltext as q
 from atlasql.sources import feature_store as store
@@ -49,12 +50,18 @@ def query_features(
     """Read from a laid-out table only what a box, a polygon (well-known
     text, strict containment) and a period can match.
 
-    The period selects the month folders to open (the others are never
-    listed); the box and period become Parquet filters on ``geom.x``,
+    The period selects the month folders to open, and the box or the polygon's
+    envelope the data files, by the bounds that each commit lists; the box and period become Parquet filters on ``geom.x``,
     ``geom.y`` and ``dtg``, which skip row groups whose statistics cannot
     match, and cells sorted within each month keep those statistics tight."""
     months = (_month(period[0]), _month(period[1])) if period else None
-    df = store.read_table(spark, root, months=months)
+    within: dict[str, tuple[float, float]] = {}
+    shape = parse_constant_polygon(polygon) if polygon is not None else None
+    boxes = [b for b in (bbox, shape.bounds if shape and not shape.empty else None) if b is not None]
+    if boxes:
+        within["x"] = max(b[0] for b in boxes), min(b[2] for b in boxes)
+        within["y"] = max(b[1] for b in boxes), min(b[3] for b in boxes)
+    df = store.read_table(spark, root, months=months, within=within)
     cond = F.lit(True)
     if bbox is not None:
         cond = cond & bbox_predicate(bbox)
@@ -73,6 +80,25 @@ def query_features_pruned(spark: SparkSession, catalog: str, root: str | None =
     return query_features(spark, layout, REFERENCE_BOX, REFERENCE_PERIOD).drop(store.MONTH)
 
 
+def query_features_by_polygon(spark: SparkSession, catalog: str, root: str | None = None, polygon: str = SQUARE_WKT) -> DataFrame:
+    """Lay the feature table out, then read only the features strictly inside
+    ``polygon``, from the files whose bounds meet its envelope."""
+    layout = root or work_folder(spark, "query_features_by_polygon")
+    write_features(load_features(spark, catalog), layout)
+    return query_features(spark, layout, polygon=polygon).drop(store.MONTH)
+
+
+def clean_up_feature_files(spark: SparkSession, catalog: str) -> DataFrame:
+    """Lay the feature table out, compact it, drop its old months, delete the
+    data files that only earlier versions used, and return the table."""
+    root = work_folder(spark, "clean_up_feature_files")
+    write_features(load_features(spark, catalog), root)
+    store.compact(spark, root)
+    store.drop_months_before(spark, root, "201803")
+    store.remove_unused_files(spark, root)
+    return store.read_table(spark, root)
+
+
 def compact_feature_table(spark: SparkSession, catalog: str, root: str | None = None) -> DataFrame:
     """Lay the feature table out in many small files, compact it into few
     large files per month, and return the compacted table."""
@@ -118,6 +144,8 @@ __all__ = [
     "write_feature_layout",
     "query_features",
     "query_features_pruned",
+    "query_features_by_polygon",
+    "clean_up_feature_files",
     "compact_feature_table",
     "retention_drop_old_months",
     "export_features_geojson",

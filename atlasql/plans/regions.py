@@ -9,7 +9,7 @@ on those candidates.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from atlasql.constants import REFERENCE_PERIOD
@@ -33,9 +33,11 @@ def usable_areas(spark: SparkSession, catalog: str) -> DataFrame:
 
 
 def _area_matches(
-    spark: SparkSession, catalog: str, feature_cols: list[str], areas: DataFrame | None = None
+    spark: SparkSession, catalog: str, feature_cols: list[str], areas: DataFrame | None = None, only: Column | None = None
 ) -> DataFrame:
-    features = spread_for_cpu(load_features(spark, catalog).select(*dict.fromkeys(["fid", "geom", *feature_cols])))
+    features = load_features(spark, catalog)
+    features = features if only is None else features.where(only)
+    features = spread_for_cpu(features.select(*dict.fromkeys(["fid", "geom", *feature_cols])))
     areas = (areas if areas is not None else usable_areas(spark, catalog)).select("area_id", "polygon")
     return join_polygons(features, areas, "area_id")
 
@@ -56,10 +58,19 @@ def area_counts(spark: SparkSession, catalog: str) -> DataFrame:
 def area_daily_counts(spark: SparkSession, catalog: str) -> DataFrame:
     """Per usable area and UTC day, features strictly inside it during the
     reference period."""
-    matches = _area_matches(spark, catalog, ["dtg"]).where(during_predicate(REFERENCE_PERIOD))
+    matches = _area_matches(spark, catalog, ["dtg"], only=during_predicate(REFERENCE_PERIOD))
     return matches.groupBy("area_id", day_text("dtg").alias("day")).agg(F.count(F.lit(1)).alias("n"))
 
 
+def area_hourly_profile(spark: SparkSession, catalog: str) -> DataFrame:
+    """Per usable area and hour of the UTC day, the features strictly inside it,
+    and those of them whose time is not exactly midnight."""
+    matches = _area_matches(spark, catalog, ["dtg"], only=F.col("dtg").isNotNull())
+    of_day = F.pmod(F.unix_micros("dtg"), F.lit(86_400_000_000))
+    hour = F.floor(of_day / 3_600_000_000).cast("int").alias("hour")
+    return matches.groupBy("area_id", hour).agg(F.count("*").alias("n"), F.count_if(of_day != 0).alias("n_timed"))
+
+
 def valid_windows(spark: SparkSession, catalog: str) -> DataFrame:
     """Saved windows with all six bounds present and ordered."""
     w = load_table(spark, catalog, "watch_windows")

@@ -16,7 +16,7 @@ from atlasql.functions.geometry import make_box, make_point, point_wkt, polygon_
 from atlasql.operators.selection import box_contains_predicate
 from atlasql.operators.sizing import spread_for_cpu
 from atlasql.sources.catalog import load_table, table_path
-from atlasql.sources.delimited import read_shape_rows
+from atlasql.sources.delimited import SHAPE_ROW_SCHEMA, read_delimited, read_shape_rows
 
 SHAPE_COLUMNS = ["name", "point_text", "polygon_text", "latitude", "longitude"]
 
@@ -59,6 +59,14 @@ def shape_rows_in_square(spark: SparkSession, catalog: str) -> DataFrame:
     return with_point.where(box_contains_predicate(SQUARE_BOX, "point"))
 
 
+def delimited_rows_in_square(spark: SparkSession, path: str) -> DataFrame:
+    """Rows of dash-separated text files (quoted values, doubled quotes) whose
+    point lies strictly inside the box (0, 0, 90, 90), with their geometries."""
+    rows = read_delimited(spark, path, SHAPE_ROW_SCHEMA, sep="-", escape='"')
+    inside = rows.withColumn("point", make_point("longitude", "latitude")).where(box_contains_predicate(SQUARE_BOX, "point"))
+    return with_polygon(inside, "polygon_text", "polygon").select(*SHAPE_COLUMNS, "point", "polygon")
+
+
 SHAPE_ROWS_IN_SQUARE_SQL = """
 SELECT name, point_text, polygon_text, latitude, longitude, {'x': x, 'y': y} AS point FROM (
   SELECT *, CASE WHEN regexp_full_match(trim(longitude), '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?')

@@ -29,13 +29,15 @@ def read_delimited(
     schema: T.StructType | str,
     sep: str = ",",
     timestamp_format: str | None = None,
+    escape: str = "\\",
 ) -> DataFrame:
     """Read headerless delimited text with a declared schema.
 
     Malformed fields become null rather than failing the job.  A separator
     that is also the minus sign (``-``) splits unquoted negative numbers;
-    quote such values or choose another separator."""
-    reader = spark.read.schema(schema).option("sep", sep).option("header", "false").option("mode", "PERMISSIVE")
+    quote such values or choose another separator.  ``escape`` precedes a quote
+    inside a quoted value; ``"`` reads doubled quotes."""
+    reader = spark.read.schema(schema).option("sep", sep).option("header", "false").option("mode", "PERMISSIVE").option("escape", escape)
     if timestamp_format:
         reader = reader.option("timestampFormat", timestamp_format)
     return reader.csv(path)

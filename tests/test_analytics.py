@@ -6,6 +6,8 @@ from __future__ import annotations
 from collections import Counter, defaultdict
 
 import duckdb
+import numpy as np
+
 from atlasql.plans import analytics, feature_counts
 from tests.test_geometry import bisect_cell
 
@@ -78,6 +80,17 @@ def test_kmeans_assigns_every_point(spark, sf_mid):
     total = feature_counts.count_box_period(spark, sf_mid).first().n
     assert len(out) == 8 and sum(r.n for r in out) == total
     assert all(-80 <= r.x <= -79 and 35 <= r.y <= 36 for r in out if r.n > 0)
+    # Lloyd's steps from 60 random starts
+    xy = np.array([(r.geom.x, r.geom.y) for r in feature_counts.reference_selection(spark, sf_mid).select("geom").collect()])
+    places, weight = np.unique(xy, axis=0, return_counts=True)
+    rng, best = np.random.default_rng(3), np.inf
+    for _ in range(60):
+        centres = xy[rng.choice(len(xy), 8, replace=False)]
+        for _ in range(40):
+            nearest = ((places[:, None] - centres) ** 2).sum(2).argmin(1)
+            centres = np.array([np.average(places[nearest == i], axis=0, weights=weight[nearest == i]) if (nearest == i).any() else centres[i] for i in range(8)])
+        best = min(best, (((places[:, None] - centres) ** 2).sum(2).min(1) * weight).sum())
+    assert sum(r.sse for r in out) <= 1.02 * best
 
 
 def test_forecast_is_the_weekday_mean(spark, sf_mid):

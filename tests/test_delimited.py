@@ -22,13 +22,13 @@ def _write(text: str) -> str:
 
 def test_dash_separated_row_builds_point_and_polygon(spark):
     # a made-up row in the dash-separated layout: name, free-text point, polygon, latitude, longitude
-    path = _write("nanjing-POINT(1, 2)-POLYGON((0 0,1 0,2 2,0 0))-1-2")
+    path = _write("harbour east-near the pier-POLYGON((10 20,14 20,14 26,10 26,10 20))-21.5-12.25")
     rows = read_delimited(spark, path, SHAPE_ROW_SCHEMA, sep="-", timestamp_format="yyyy/MM/dd HH:mm:ss ZZ")
     geo = with_geometry(rows).withColumn("inside", polygon_contains("polygon", "point")).first()
-    assert geo.name == "nanjing" and geo.point_text == "POINT(1, 2)"
-    assert (geo.point.x, geo.point.y) == (2.0, 1.0)
-    assert (geo.polygon.xmin, geo.polygon.ymin, geo.polygon.xmax, geo.polygon.ymax) == (0.0, 0.0, 2.0, 2.0)
-    assert geo.inside is False
+    assert geo.name == "harbour east" and geo.point_text == "near the pier"
+    assert (geo.point.x, geo.point.y) == (12.25, 21.5)
+    assert (geo.polygon.xmin, geo.polygon.ymin, geo.polygon.xmax, geo.polygon.ymax) == (10.0, 20.0, 14.0, 26.0)
+    assert geo.inside is True
     assert with_geometry(rows).where(box_contains_predicate((0, 0, 90, 90), "point")).count() == 1
 
 
@@ -39,3 +39,10 @@ def test_quoted_negative_survives_dash_separator(spark):
     got = {r.name: (r.latitude, r.longitude) for r in rows.collect()}
     assert got["a"] == ("-80", "35")
     assert got["b"] != ("-80", "35")
+
+
+def test_doubled_quotes_and_spaces_come_back(spark):
+    # made-up values that a plain split would misread
+    path = _write('" a ""b"" "-"-"-"POLYGON EMPTY"-" 5 "-"-6"\n')
+    row = read_delimited(spark, path, SHAPE_ROW_SCHEMA, sep="-", escape='"').first()
+    assert tuple(row) == (' a "b" ', "-", "POLYGON EMPTY", " 5 ", "-6")

@@ -78,13 +78,22 @@ def test_windowed_counts_drop_only_late_rows(spark, sf_small):
     schema, staged = _stage(spark, sf_small, os.path.join(base, "staged"), 4)
     inbox = os.path.join(base, "inbox")
     os.makedirs(inbox)
-    for p in staged:
+    for age, p in enumerate(reversed(staged)):
+        os.utime(p, (1.7e9 - age, 1.7e9 - age))
         os.link(p, os.path.join(inbox, os.path.basename(p)))
-    s = jobs.feature_stream(spark, inbox, schema)
+    s = jobs.feature_stream(spark, inbox, schema, files_per_batch=1)
     jobs.windowed_cell_counts(s, f"{base}/out", f"{base}/ck", available_now=True).awaitTermination()
     out = spark.read.parquet(f"{base}/out")
-    total = load_features(spark, sf_small).where(F.col("dtg").isNotNull()).count()
-    assert 0 < out.agg(F.sum("n")).first()[0] <= total
+    # one file a batch: a row is late when its day ended two days before the
+    # latest time known when the previous batch began; open days are not written
+    day, latest, kept = 86_400_000_000, [], []
+    for p in staged:
+        times = [r[0] for r in spark.read.parquet(p).where("dtg is not null").select(F.unix_micros("dtg")).collect()]
+        mark = max(latest[:-1], default=0) - 2 * day
+        kept += [t // day for t in times if (t // day + 1) * day > mark]
+        latest.append(max(times))
+    final = max(latest) - 2 * day
+    assert out.agg(F.sum("n")).first()[0] == sum((d + 1) * day <= final for d in kept)
     span = F.unix_micros("window_end") - F.unix_micros("window_start")
     assert out.where((span != 86_400_000_000) | (F.unix_micros("window_start") % 86_400_000_000 != 0)).count() == 0
 
