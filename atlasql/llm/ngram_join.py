@@ -282,8 +282,9 @@ def _decide(docs: DataFrame, sets: DataFrame, pairs: DataFrame, n: int, threshol
     return both.mapInArrow(_verified(n, threshold), "src long, dst long").distinct()
 
 
-def _mixed_tile_pairs(members: DataFrame, label: DataFrame, maps: DataFrame, threshold: float, closest: bool) -> DataFrame:
-    """``(a, b)``: digests to compare, from the tiles with several components."""
+def _mixed_tile_pairs(members: DataFrame, label: DataFrame, maps: DataFrame, threshold: float, closest: bool) -> tuple[DataFrame, DataFrame]:
+    """``(a, b)``: digests to compare, from the tiles with several components;
+    and the bitmaps of the sets in those tiles."""
     labelled = members.join(label, "digest")
     split = labelled.groupBy("tile").agg(F.count("*").alias("n"), F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
     blocks = labelled.join(split.select("tile", F.ceil(F.col("n") / TILE_ROWS).cast("int").alias("blocks")), "tile")
@@ -292,7 +293,7 @@ def _mixed_tile_pairs(members: DataFrame, label: DataFrame, maps: DataFrame, thr
     meet = blocks.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     meet = meet.select("tile", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "digest", "label", "block").join(maps, "digest")
     meet = meet.select("tile", "i", "j", "digest", "label", "block", "size", "bitmap").repartition("tile", "i", "j").sortWithinPartitions("tile", "i", "j")
-    return stored(meet.mapInArrow(_pairs_by_bitmap(threshold, closest), "a long, b long").distinct(), "ngram-close-pairs")
+    return stored(meet.mapInArrow(_pairs_by_bitmap(threshold, closest), "a long, b long").distinct(), "ngram-close-pairs"), maps
 
 
 def _joined(label: DataFrame, links: DataFrame) -> DataFrame:
@@ -329,7 +330,10 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     members = shared.select("tile", "digest").union(shared.select("tile", F.col("first").alias("digest")).distinct())
     maps = docs.select("text").mapInArrow(_bitmaps(words), "digest long, size long, bitmap binary")
     for closest in (True, False):
-        close = _mixed_tile_pairs(members, label, maps, threshold, closest)
+        # the sets in tiles that stay mixed are among those of the first pass
+        close, maps = _mixed_tile_pairs(members, label, maps, threshold, closest)
+        if close.isEmpty():
+            break
         late = stored(_decide(docs, sets, close, words, threshold), "ngram-late-links")
         label = _joined(label, late)
     owners = label.withColumnRenamed("label", "component").join(sets.groupBy("digest").agg(F.min("owner").alias("owner")), "digest")
