@@ -1,19 +1,19 @@
 """Joins of point features with a table of regions (polygons or boxes).
 
 Spark has no spatial join, and a join on a non-equality condition becomes a
-nested loop over every (point, region) pair.  Here both sides are keyed on a
-coarse geohash grid instead: each region is sent to the grid cells its
-envelope covers, each point to the one cell holding it, and an equi-join on
-the cell pairs every point only with the regions near it; the exact predicate
-then runs on those candidates.  Nothing is capped: a point meets every region
-whose envelope covers its cell.
-
-The region side is broadcast only when its exploded size, measured first
-with one small aggregate, is under ``broadcast_limit`` rows.  Beyond that the
-join shuffles both sides on ``(cell, salt)``: every point gets one of
-``salts`` salt values and every region cell is copied once per salt, so a
-cell holding a third of all points is spread over ``salts`` tasks instead of
-one.
+nested loop over every (point, region) pair.  Here both sides are keyed on
+geohash grids of a few sizes instead.  Each region goes to the finest grid
+whose cells are at least half as wide and high as its envelope, so a city
+and a continent both cover at most nine cells (only regions wider than half
+the globe take up to sixteen).  Each point goes to its one cell in every grid
+that some region uses.  An equi-join on the cells pairs a point only with the
+regions near it; the exact predicate then runs on those candidates.
+
+The region side is broadcast only when its size in bytes, measured first with
+one small aggregate, is under ``broadcast_bytes``.  Beyond that the join
+shuffles both sides on ``(cell, salt)``: every point gets one of ``salts``
+salt values and every region cell is copied once per salt, so a cell holding
+a third of all points is spread over ``salts`` tasks instead of one.
 """
 
 from __future__ import annotations
@@ -25,32 +25,47 @@ from pyspark.sql import functions as F
 
 from atlasql.functions import geohash as gh
 
-DEFAULT_GRID_BITS = 14
-DEFAULT_BROADCAST_LIMIT = 200_000
+GRID_BITS = (4, 8, 12, 16, 20, 24)
+DEFAULT_BROADCAST_BYTES = 64 << 20
 DEFAULT_SALTS = 32
 
 
-def covering_cells(xmin, ymin, xmax, ymax, bits: int) -> Column:
-    """All ``bits``-bit cells that meet the box ``[xmin, xmax] x [ymin, ymax]``
-    (bounds clamped to the globe)."""
-    nx, ny = gh.lon_bits(bits), gh.lat_bits(bits)
-    x0 = gh.axis_index(F.greatest(F.col(xmin), F.lit(-180.0)), -180.0, 180.0, nx)
-    x1 = gh.axis_index(F.least(F.col(xmax), F.lit(180.0)), -180.0, 180.0, nx)
-    y0 = gh.axis_index(F.greatest(F.col(ymin), F.lit(-90.0)), -90.0, 90.0, ny)
-    y1 = gh.axis_index(F.least(F.col(ymax), F.lit(90.0)), -90.0, 90.0, ny)
-    cols = F.sequence(x0, x1)
-    rows = F.sequence(y0, y1)
-    return F.flatten(F.transform(cols, lambda ix: F.transform(rows, lambda iy: gh.interleave(ix, iy, bits))))
+def covering_keys(xmin: str, ymin: str, xmax: str, ymax: str, grid: str) -> Column:
+    """Keys of the cells that meet the box (bounds clamped to the globe) in the
+    grid of as many bits as column ``grid`` says.  A key is the cell with a one
+    before its bits, which no cell of another grid has."""
+    finest = GRID_BITS[-1]
+    coarser = (F.lit(finest) - F.col(grid)) / 2
+
+    def along(low: Column, high: Column, end: float, bits: int) -> Column:
+        first = gh.axis_index(F.greatest(low, F.lit(-end)), -end, end, bits)
+        last = gh.axis_index(F.least(high, F.lit(end)), -end, end, bits)
+        cells = F.pow(F.lit(2.0), coarser)
+        return F.sequence(F.floor(first / cells), F.floor(last / cells))
+
+    cols = along(F.col(xmin), F.col(xmax), 180.0, gh.lon_bits(finest))
+    rows = along(F.col(ymin), F.col(ymax), 90.0, gh.lat_bits(finest))
+    mark = F.pow(F.lit(2.0), F.col(grid)).cast("long")
+    return F.flatten(F.transform(cols, lambda ix: F.transform(rows, lambda iy: gh.interleave(ix, iy, finest) + mark)))
+
+
+def grid_of(xmin: str, ymin: str, xmax: str, ymax: str) -> Column:
+    """Bits of the finest grid whose cells are at least half as wide and high as the box."""
+    fits = F.lit(GRID_BITS[0])
+    for bits in GRID_BITS[1:]:
+        wide = F.col(xmax) - F.col(xmin) <= 2 * 360.0 / (1 << gh.lon_bits(bits))
+        high = F.col(ymax) - F.col(ymin) <= 2 * 180.0 / (1 << gh.lat_bits(bits))
+        fits = F.when(wide & high, F.lit(bits)).otherwise(fits)
+    return fits
 
 
 def join_regions(
     points: DataFrame,
     regions: DataFrame,
-    predicate: Callable[[Column, Column], Column],
+    predicate: Callable[[Column], Column],
     point: str = "geom",
     bounds: tuple[str, str, str, str] = ("xmin", "ymin", "xmax", "ymax"),
-    bits: int = DEFAULT_GRID_BITS,
-    broadcast_limit: int = DEFAULT_BROADCAST_LIMIT,
+    broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
     salts: int = DEFAULT_SALTS,
 ) -> DataFrame:
     """Pair each point row with each region row for which
@@ -66,12 +81,17 @@ def join_regions(
         & (F.col(xmin) <= F.col(xmax)) & (F.col(ymin) <= F.col(ymax))
         & (F.col(xmax) >= -180) & (F.col(xmin) <= 180) & (F.col(ymax) >= -90) & (F.col(ymin) <= 90)
     )
-    region_cells = usable.withColumn("_cell", F.explode(covering_cells(xmin, ymin, xmax, ymax, bits)))
-    keyed_points = points.where(F.col(point).isNotNull()).withColumn("_cell", gh.cell_of(point, bits)).where(
-        F.col("_cell").isNotNull()
-    )
-    size = region_cells.agg(F.count(F.lit(1))).first()[0]
-    if size <= broadcast_limit:
+    sized = usable.withColumn("_bits", grid_of(*bounds))
+    region_cells = sized.withColumn("_cell", F.explode(covering_keys(*bounds, "_bits"))).drop("_bits")
+
+    width = F.octet_length(F.to_json(F.struct(*regions.columns)))
+    grids = sized.groupBy("_bits").agg(F.sum(F.lit(16) * width).alias("bytes")).collect()
+    used = sorted(r["_bits"] for r in grids) or [GRID_BITS[0]]
+    # a cell of a coarser grid is the first bits of the finest one
+    own = F.array(*(F.shiftright("_cell", GRID_BITS[-1] - bits) + F.lit(1 << bits) for bits in used))
+    keyed_points = points.where(F.col(point).isNotNull()).withColumn("_cell", gh.cell_of(point, GRID_BITS[-1]))
+    keyed_points = keyed_points.where(F.col("_cell").isNotNull()).withColumn("_cell", F.explode(own))
+    if sum(r["bytes"] for r in grids) <= broadcast_bytes:
         joined = keyed_points.join(F.broadcast(region_cells), "_cell")
     else:
         salted_points = keyed_points.withColumn("_salt", (F.rand(17) * salts).cast("int"))
@@ -86,8 +106,7 @@ def join_polygons(
     key: str,
     point: str = "geom",
     polygon: str = "polygon",
-    bits: int = DEFAULT_GRID_BITS,
-    broadcast_limit: int = DEFAULT_BROADCAST_LIMIT,
+    broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
     salts: int = DEFAULT_SALTS,
     vertex_limit: int | None = None,
 ) -> DataFrame:
@@ -97,9 +116,9 @@ def join_polygons(
 
     Candidates come from the grid join with a strict envelope test.  When the
     polygons' total vertex count is within ``vertex_limit`` their edges are
-    broadcast and the exact test runs vectorised on Arrow batches;
-    otherwise the polygons ride along the join and the column expression
-    tests them."""
+    broadcast and the exact test runs vectorised on Arrow batches; otherwise
+    each candidate looks its polygon up by ``key`` and the column expression
+    tests it.  Only envelopes take part in the grid join either way."""
     from atlasql.operators import polygon_test
 
     limit = polygon_test.DEFAULT_VERTEX_LIMIT if vertex_limit is None else vertex_limit
@@ -117,18 +136,14 @@ def join_polygons(
         x, y = p.getField("x"), p.getField("y")
         return (x > F.col("_xmin")) & (x < F.col("_xmax")) & (y > F.col("_ymin")) & (y < F.col("_ymax"))
 
+    candidates = join_regions(points, env.drop(polygon), strictly_inside_envelope, point, bounds, broadcast_bytes, salts)
     if polygon_test.vertex_count(polygons, polygon) <= limit:
         table = polygon_test.broadcast_polygons(spark, polygons, key, polygon)
-        slim = env.drop(polygon)
-        candidates = join_regions(points, slim, strictly_inside_envelope, point, bounds, bits, broadcast_limit, salts)
         flat = candidates.withColumn("_px", F.col(point).getField("x")).withColumn("_py", F.col(point).getField("y"))
         flat = flat.drop(point, *bounds)
         return polygon_test.filter_contained(flat, table, key, "_px", "_py").drop("_px", "_py")
 
     from atlasql.functions.geometry import polygon_contains
 
-    def exact(p: Column) -> Column:
-        return strictly_inside_envelope(p) & polygon_contains(F.col(polygon), p)
-
-    matched = join_regions(points, env, exact, point, bounds, bits, broadcast_limit, salts)
+    matched = candidates.join(polygons.select(key, polygon), key).where(polygon_contains(F.col(polygon), F.col(point)))
     return matched.drop(point, polygon, *bounds)

@@ -9,7 +9,7 @@ round.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from atlasql.functions import geohash as gh
@@ -20,29 +20,41 @@ from atlasql.sources.catalog import checkpoint_root, load_features
 # ------------------------------------------------------------ adaptive grid
 
 
-def adaptive_cells(points: DataFrame, max_rows: int = 1000, first_bits: int = 5, last_bits: int = 50) -> DataFrame:
+def adaptive_cells(
+    points: DataFrame, max_rows: int = 1000, first_bits: int = 5, last_bits: int = 50, levels: int = 9
+) -> DataFrame:
     """Split cells one bit at a time, from ``first_bits`` down to at most
     ``last_bits``, until none holds more than ``max_rows`` rows.
 
     Rows are counted once at ``last_bits``; every coarser count is a sum of
-    finer ones, so all levels come from one roll-up of those counts.  A cell
-    is final when it is at ``first_bits`` or its parent held more than
+    finer ones.  Each round sums up the next ``levels`` sizes and passes only
+    the crowded cells of its finest size on, so sparse regions leave early.  A
+    cell is final when it is at ``first_bits`` or its parent held more than
     ``max_rows`` rows, and it holds at most ``max_rows`` rows or cannot be
     split further."""
-    fine = points.where(F.col("geom").isNotNull()).groupBy(gh.cell_of("geom", last_bits).alias("cell")).agg(
+    checkpoint_root(points.sparkSession)
+    rest = points.where(F.col("geom").isNotNull()).groupBy(gh.cell_of("geom", last_bits).alias("cell")).agg(
         F.count(F.lit(1)).alias("n")
-    )
-    levels = fine.select(
-        F.explode(F.sequence(F.lit(first_bits), F.lit(last_bits))).alias("bits"), "cell", "n"
-    ).select("bits", F.expr(f"shiftright(cell, {last_bits} - bits)").alias("cell"), "n")
-    counts = levels.groupBy("bits", "cell").agg(F.sum("n").cast("long").alias("n"))
-    big_parents = counts.where(F.col("n") > max_rows).select(
-        (F.col("bits") + 1).alias("bits"), F.col("cell").alias("parent")
-    )
-    children = counts.withColumn("parent", F.shiftright("cell", 1))
-    under_big = children.join(big_parents, ["bits", "parent"], "left_semi")
-    top = counts.where(F.col("bits") == first_bits)
-    final = top.unionByName(under_big.drop("parent")).where((F.col("n") <= max_rows) | (F.col("bits") == last_bits))
+    ).checkpoint(eager=True)
+    final = None
+    for coarsest in range(first_bits, last_bits + 1, levels):
+        finest = min(coarsest + levels - 1, last_bits)
+        sums = rest.groupBy(F.shiftright("cell", last_bits - finest).alias("cell")).agg(F.sum("n").alias("n"))
+        sums = sums.select(F.explode(F.sequence(F.lit(coarsest), F.lit(finest))).alias("bits"), "cell", "n")
+        counts = sums.groupBy("bits", F.expr(f"shiftright(cell, {finest} - bits)").alias("cell")).agg(
+            F.sum("n").cast("long").alias("n")
+        ).checkpoint(eager=True)
+        crowded = counts.where(F.col("n") > max_rows)
+        parents = crowded.select((F.col("bits") + 1).alias("bits"), F.col("cell").alias("parent"))
+        split = counts.withColumn("parent", F.shiftright("cell", 1)).join(parents, ["bits", "parent"], "left_semi")
+        reached = counts.where(F.col("bits") == coarsest).unionByName(split.drop("parent"))
+        done = reached.where((F.col("n") <= max_rows) | (F.col("bits") == last_bits))
+        final = done if final is None else final.unionByName(done)
+        open_cells = crowded.where(F.col("bits") == finest).select(F.col("cell").alias("open"))
+        if finest == last_bits or open_cells.isEmpty():
+            break
+        inside = F.shiftright("cell", last_bits - finest) == F.col("open")
+        rest = rest.join(open_cells, inside, "left_semi").checkpoint(eager=True)
     return final.select(
         F.col("bits").cast("int").alias("bits"), "cell", gh.geohash_text_any("cell", "bits").alias("geohash"), "n"
     )
@@ -134,40 +146,63 @@ def kmeans_hotspots(spark: SparkSession, catalog: str, k: int = 8, seed: int = 7
 # ------------------------------------------------------------ forecast
 
 
-def forecast_cells(
-    features: DataFrame, bits: int = 20, horizon: int = 7, history: int = 28, min_rows: int = 50
-) -> DataFrame:
-    """Forecast the next ``horizon`` daily counts of each busy cell.
-
-    The forecast for a day is the cell's mean count on the same weekday over
-    the ``history`` days ending on the last day of the data (days without rows
-    count zero), a seasonal mean that carries the weekly rhythm forward.  A
-    cell is busy when it holds at least ``min_rows`` features in those days.
-    Output: ``(cell, geohash, day, n_hat)`` for each of the ``horizon`` days
-    after the last day."""
-    daily = features.where(F.col("dtg").isNotNull() & F.col("geom").isNotNull()).groupBy(
+def daily_cell_rows(features: DataFrame, bits: int = 20) -> DataFrame:
+    """``(cell, d, n)``: rows per cell and UTC day, the day as days since 1970."""
+    placed = features.where(F.col("dtg").isNotNull()).select(
         gh.cell_of("geom", bits).alias("cell"), F.unix_date(utc_date("dtg")).alias("d")
-    ).agg(F.count(F.lit(1)).alias("n"))
-    last = daily.agg(F.max("d")).scalar()
-    recent = daily.where((F.col("d") > last - history) & F.col("cell").isNotNull())
-    busy = recent.groupBy("cell").agg(F.sum("n").alias("total")).where(F.col("total") >= min_rows)
-    weeks = history / 7.0
-    by_weekday = recent.groupBy("cell", F.pmod(F.col("d"), F.lit(7)).alias("wd")).agg((F.sum("n") / F.lit(weeks)).alias("wd_mean"))
-    ahead = busy.select("cell", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("h")).withColumn(
-        "d", F.lit(0) + last + F.col("h")
-    ).withColumn("wd", F.pmod(F.col("d"), F.lit(7)))
-    joined = ahead.join(by_weekday, ["cell", "wd"], "left")
+    )
+    return placed.where(F.col("cell").isNotNull()).groupBy("cell", "d").agg(F.count(F.lit(1)).alias("n"))
+
+
+def forecast_cells(past: DataFrame, first: Column, last: Column, horizon: int = 7) -> DataFrame:
+    """``(cell, past_rows, d, n_mean, n_hat)`` for every cell of ``past`` (as
+    :func:`daily_cell_rows` returns it, days ``first`` to ``last``) and each of
+    the ``horizon`` days that follow.
+
+    ``n_mean`` is the cell's mean per day, days without rows included.  The
+    forecast ``n_hat`` scales it by how busy that weekday is over all cells: one
+    cell alone has too few rows for a weekly rhythm of its own."""
+    rows = past.groupBy("cell").agg(F.sum("n").alias("past_rows"))
+    weekdays = past.groupBy(F.pmod("d", F.lit(7)).alias("wd")).agg(F.sum("n").alias("wd_rows"))
+    ahead = rows.withColumn("h", F.explode(F.sequence(F.lit(1), F.lit(horizon)))).select(
+        "cell", "past_rows", (F.col("h") + last).alias("d"), (F.lit(1) + last - first).alias("days"),
+        F.pmod(F.col("h") + last, F.lit(7)).alias("wd"), (F.lit(0) + first).alias("first"), (F.lit(0) + last).alias("last"),
+        (F.lit(0) + past.agg(F.sum("n")).scalar()).alias("all_rows"),
+    )
+    # how often the weekday occurs among the past days
+    times = F.floor((F.col("last") - F.col("wd")) / 7) - F.floor((F.col("first") - 1 - F.col("wd")) / 7)
+    mean = F.col("past_rows") / F.col("days")
+    busy = F.coalesce("wd_rows", F.lit(0)) / times / (F.col("all_rows") / F.col("days"))
+    joined = ahead.join(F.broadcast(weekdays), "wd", "left")  # seven rows at most
     return joined.select(
-        "cell",
-        gh.geohash_text("cell", bits).alias("geohash"),
-        F.date_format(F.date_from_unix_date(F.col("d").cast("int")), "yyyyMMdd").alias("day"),
-        F.coalesce(F.col("wd_mean"), F.lit(0.0)).alias("n_hat"),
+        "cell", "past_rows", "d", mean.alias("n_mean"), F.when(times > 0, mean * busy).otherwise(mean).alias("n_hat")
     )
 
 
+def _date_text(d: str) -> Column:
+    return F.date_format(F.date_from_unix_date(F.col(d).cast("int")), "yyyyMMdd")
+
+
 def forecast_daily_cell_counts(spark: SparkSession, catalog: str) -> DataFrame:
-    """Seven-day forecast of daily feature counts for each busy 20-bit cell."""
-    return forecast_cells(load_features(spark, catalog))
+    """Forecast of the next seven daily feature counts of each busy 20-bit cell:
+    one that holds at least as many features as the mean occupied cell."""
+    daily = daily_cell_rows(load_features(spark, catalog))
+    ahead = forecast_cells(daily, daily.agg(F.min("d")).scalar(), daily.agg(F.max("d")).scalar())
+    typical = daily.agg(F.sum("n") / F.count_distinct("cell")).scalar()
+    busy = ahead.where(F.col("past_rows") >= typical)
+    return busy.select("cell", gh.geohash_text("cell", 20).alias("geohash"), _date_text("d").alias("day"), "n_hat")
+
+
+def forecast_backtest(spark: SparkSession, catalog: str, days: int = 7) -> DataFrame:
+    """How good the forecast is: the last ``days`` days of each 20-bit cell,
+    forecast from the days before, beside the plain mean and the real count."""
+    daily = daily_cell_rows(load_features(spark, catalog))
+    cut = daily.agg(F.max("d") - days).scalar()
+    ahead = forecast_cells(daily.where(F.col("d") <= cut), daily.agg(F.min("d")).scalar(), cut, days)
+    real = daily.where(F.col("d") > cut)
+    return ahead.join(real, ["cell", "d"], "left").select(
+        "cell", _date_text("d").alias("day"), F.coalesce("n", F.lit(0)).alias("n"), "n_mean", F.col("n_hat").alias("n_forecast")
+    )
 
 
 # ------------------------------------------------------------ density clusters
@@ -223,16 +258,19 @@ def _forecast_sql() -> str:
     from atlasql.plans import sqltext as q
 
     return (
-        f"WITH d AS (SELECT {q.cell('geom', 20)} AS cell, CAST(floor(epoch_us(dtg) / 86400000000) AS BIGINT) AS d, count(*) AS n "
-        "FROM geo_events WHERE dtg IS NOT NULL AND geom IS NOT NULL GROUP BY 1, 2), "
-        "last AS (SELECT max(d) AS last FROM d), "
-        "recent AS (SELECT d.* FROM d JOIN last ON d.d > last.last - 28 WHERE d.cell IS NOT NULL), "
-        "busy AS (SELECT cell FROM recent GROUP BY cell HAVING sum(n) >= 50), "
-        "wd AS (SELECT cell, d % 7 AS wd, sum(n) / 4.0 AS m FROM recent GROUP BY 1, 2), "
-        "ahead AS (SELECT b.cell, last.last + t.h AS d FROM busy b JOIN last ON true JOIN range(1, 8) t(h) ON true) "
-        f"SELECT a.cell, {q.geohash('a.cell', 20)} AS geohash, "
-        "strftime(DATE '1970-01-01' + CAST(a.d AS INTEGER), '%Y%m%d') AS day, coalesce(w.m, 0.0) AS n_hat "
-        "FROM ahead a LEFT JOIN wd w ON w.cell = a.cell AND w.wd = a.d % 7"
+        f"WITH rows AS (SELECT {q.cell('geom', 20)} AS cell, CAST(floor(epoch_us(dtg) / 86400000000) AS BIGINT) AS d "
+        "FROM geo_events WHERE dtg IS NOT NULL AND geom IS NOT NULL), "
+        "placed AS (SELECT * FROM rows WHERE cell IS NOT NULL), "
+        "span AS (SELECT min(d) AS first, max(d) AS last, count(*) AS total, count(DISTINCT cell) AS cells FROM placed), "
+        "past_days AS (SELECT unnest(range(first, last + 1)) AS d FROM span), "
+        "times AS (SELECT d % 7 AS wd, count(*) AS times FROM past_days GROUP BY 1), "
+        "wd_rows AS (SELECT d % 7 AS wd, count(*) AS wd_rows FROM placed GROUP BY 1), "
+        "weekday AS (SELECT wd, times, coalesce(wd_rows, 0) AS wd_rows FROM times LEFT JOIN wd_rows USING (wd)), "
+        "busy AS (SELECT cell, count(*) AS n FROM placed GROUP BY cell HAVING count(*) >= (SELECT total / cells FROM span)) "
+        f"SELECT b.cell, {q.geohash('b.cell', 20)} AS geohash, "
+        "strftime(DATE '1970-01-01' + CAST(s.last + t.h AS INTEGER), '%Y%m%d') AS day, "
+        "coalesce(b.n * w.wd_rows / w.times / s.total, b.n / (s.last - s.first + 1)) AS n_hat "
+        "FROM busy b CROSS JOIN span s CROSS JOIN range(1, 8) t(h) LEFT JOIN weekday w ON w.wd = (s.last + t.h) % 7"
     )
 
 

@@ -4,6 +4,7 @@ Python over the same rows."""
 from __future__ import annotations
 
 from collections import Counter, defaultdict
+from datetime import timedelta, timezone
 
 import duckdb
 import numpy as np
@@ -93,30 +94,20 @@ def test_kmeans_assigns_every_point(spark, sf_mid):
     assert sum(r.sse for r in out) <= 1.02 * best
 
 
-def test_forecast_is_the_weekday_mean(spark, sf_mid):
-    rows = _points(sf_mid, "geom IS NOT NULL AND dtg IS NOT NULL")
-    from datetime import timezone
-
-    from tests.test_geometry import bisect_cell as cell
-
-    days = [(cell(x, y, 20), r.astimezone(timezone.utc).date()) for _, x, y, r in rows]
-    last = max(d for _, d in days)
-    epoch = last.toordinal() - 719163
-    recent = Counter((c, d) for c, d in days if (last - d).days < 28)
-    totals = Counter()
-    for (c, _), n in recent.items():
-        totals[c] += n
-    busy = {c for c, n in totals.items() if n >= 50}
-    got = {(r.cell, r.day): r.n_hat for r in analytics.forecast_daily_cell_counts(spark, sf_mid).collect()}
-    assert {c for c, _ in got} == busy
-    for c in busy:
-        for h in range(1, 8):
-            wd = (epoch + h) % 7
-            same = sum(n for (cc, d), n in recent.items() if cc == c and (d.toordinal() - 719163) % 7 == wd)
-            from datetime import date, timedelta
-
-            day = (date.fromordinal(last.toordinal()) + timedelta(days=h)).strftime("%Y%m%d")
-            assert abs(got[(c, day)] - same / 4.0) < 1e-9
+def test_forecast_beats_the_plain_mean(spark, sf_mid):
+    """Over held-out days; counts and means equal those of plain Python."""
+    days = [
+        (bisect_cell(x, y, 20), t.astimezone(timezone.utc).date())
+        for _, x, y, t in _points(sf_mid, "geom IS NOT NULL AND dtg IS NOT NULL")
+    ]
+    cut = max(d for _, d in days) - timedelta(days=7)
+    length = (cut - min(d for _, d in days)).days + 1
+    past, real = Counter(c for c, d in days if d <= cut), Counter((c, f"{d:%Y%m%d}") for c, d in days if d > cut)
+    rows = analytics.forecast_backtest(spark, sf_mid).collect()
+    assert len(rows) == 7 * len(past) and {r.cell for r in rows} == set(past)
+    for r in rows:
+        assert r.n == real[r.cell, r.day] and abs(r.n_mean - past[r.cell] / length) < 1e-9 and r.n_forecast >= 0
+    assert sum((r.n_forecast - r.n) ** 2 for r in rows) < sum((r.n_mean - r.n) ** 2 for r in rows)
 
 
 def test_analytics_match_sql(spark, sf_mid, data_root):

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import random
+
 import duckdb
+from pyspark.sql import functions as F
 
 from atlasql.operators import spatial_join as sj
 from atlasql.plans import regions, shapes
@@ -43,11 +46,33 @@ def test_area_counts_law_and_both_test_paths(spark, sf_small):
     polys = regions.usable_areas(spark, sf_small).select("area_id", "polygon")
     fast = {tuple(r) for r in sj.join_polygons(feats, polys, "area_id").select("area_id", "fid").collect()}
     slow = {tuple(r) for r in sj.join_polygons(feats, polys, "area_id", vertex_limit=0).select("area_id", "fid").collect()}
-    shuffled = {tuple(r) for r in sj.join_polygons(feats, polys, "area_id", broadcast_limit=0).select("area_id", "fid").collect()}
+    shuffled = {tuple(r) for r in sj.join_polygons(feats, polys, "area_id", broadcast_bytes=0).select("area_id", "fid").collect()}
     assert fast == slow == shuffled
     assert sum(counts.values()) == len(fast)
 
 
+def test_boxes_of_all_sizes_meet_their_points(spark):
+    """Boxes from a street to the globe, some over the globe's edges, cover few
+    cells each and find the points that a plain comparison finds."""
+    rng = random.Random(5)
+    pts = [(i, {"x": rng.uniform(-180, 180), "y": rng.uniform(-90, 90)}) for i in range(400)] + [(400, None)]
+    boxes = [(0, -180.0, -90.0, 180.0, 90.0), (1, -200.0, -95.0, -179.0, -80.0), (2, 170.0, 80.0, 180.0, 90.0)]
+    for i in range(3, 120):
+        x, y = pts[i][1]["x"], pts[i][1]["y"]
+        w, h = 10 ** rng.uniform(-5, 2), 10 ** rng.uniform(-5, 2)
+        boxes.append((i, x - w, y - h, x + w * rng.random(), y + h * rng.random()))
+    boxes.append((120, None, 0.0, 1.0, 1.0))
+    points = spark.createDataFrame(pts, "fid int, geom struct<x: double, y: double>")
+    regions_ = spark.createDataFrame(boxes, "box int, xmin double, ymin double, xmax double, ymax double")
+    inside = lambda p: p.x.between(F.col("xmin"), F.col("xmax")) & p.y.between(F.col("ymin"), F.col("ymax"))
+    want = {
+        (b, f) for b, x0, y0, x1, y1 in boxes[:-1] for f, p in pts[:-1] if x0 <= p["x"] <= x1 and y0 <= p["y"] <= y1
+    }
+    for limit in (sj.DEFAULT_BROADCAST_BYTES, 0):
+        got = sj.join_regions(points, regions_, inside, broadcast_bytes=limit).select("box", "fid").collect()
+        assert len(got) == len(want) and {tuple(r) for r in got} == want
+
+
 def test_windows_match_sql(spark, sf_mid):
     con = duck(sf_mid)
     assert_same(regions.window_counts(spark, sf_mid), con, regions.WINDOW_COUNTS_SQL)
