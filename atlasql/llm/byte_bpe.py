@@ -29,8 +29,9 @@ from atlasql.llm.workers import share_library
 
 # The pieces that are encoded separately.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# Entries kept before a worker starts its tables afresh (some 300 MB in all).
-KEPT_STATES, KEPT_PAIRS, KEPT_PIECES = 150_000, 500_000, 500_000
+# Entries kept before a worker starts its tables afresh (under 200 MB in all).
+# Pieces met once, such as keys and numbers, wait in a smaller table of their own.
+KEPT_STATES, KEPT_PAIRS, KEPT_PIECES, KEPT_NEW = 150_000, 500_000, 200_000, 50_000
 
 
 def read_ranks(data: bytes) -> dict[bytes, int]:
@@ -68,7 +69,10 @@ class Transducer:
                     self.children.append({})
                     self.ends.append(-1)
             self.ends[node] = rank
-        self.pairs: dict[tuple[int, int], bool] = {}
+        self.forget()
+
+    def forget(self) -> None:
+        self.pairs: dict[int, bool] = {}  # by both ids in one number
         self.halves: dict[int, tuple[int, int] | None] = {}
         self._restart()
 
@@ -112,11 +116,11 @@ class Transducer:
                 continue
             token = ends[node]
             if token >= 0:
-                apart = last < 0 or pairs.get((last, token))
+                apart = last < 0 or pairs.get(last << 32 | token)
                 if apart is None:
                     if len(pairs) >= KEPT_PAIRS:
                         pairs.clear()
-                    apart = pairs[last, token] = self._neighbours(last, token)
+                    apart = pairs[last << 32 | token] = self._neighbours(last, token)
                 if apart:
                     after.append(((*pending, token), token, 0))
             if children[node]:
@@ -201,15 +205,24 @@ class Codec:
         self.bytes_of = [self.transducer.tokens.get(i, b"") for i in range(max(ranks.values()) + 1)]
         self.split = regex.compile(PIECES).findall
         self.known: dict[str, bytes] = {}
+        self.new: dict[str, bytes] = {}
 
     def _piece(self, piece: str) -> bytes:
-        ids = array("I", self.transducer.encode(piece.encode())).tobytes()
+        ids = self.new.pop(piece, None)
+        table, most = (self.new, KEPT_NEW) if ids is None else (self.known, KEPT_PIECES)
+        if ids is None:
+            ids = array("I", self.transducer.encode(piece.encode())).tobytes()
         if len(piece) <= 64:
-            if len(self.known) >= KEPT_PIECES:
-                self.known.clear()
-            self.known[piece] = ids
+            if len(table) >= most:
+                table.clear()
+            table[piece] = ids
         return ids
 
+    def forget(self) -> None:
+        """Drop what was learned from texts; only the vocabulary stays."""
+        self.known, self.new = {}, {}
+        self.transducer.forget()
+
     def encode(self, text: str) -> bytes:
         """Ids as unsigned 32-bit integers, little-endian."""
         known = self.known.get
@@ -233,14 +246,16 @@ def codec(ranks_file: bytes) -> Codec:
 
 def _with_ids(ranks_file, at: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = codec(ranks_file.value).encode
+        own = codec(ranks_file.value)
         for batch in batches:
             texts = batch.column(at)
             # slices keep the ids of one step small beside long texts
             for row in range(0, batch.num_rows, 512):
-                ids = [encode(t.as_py() or "") for t in texts.slice(row, 512)]
+                ids = [own.encode(t.as_py() or "") for t in texts.slice(row, 512)]
                 part = batch.slice(row, 512)
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(ids, pa.binary())], [*batch.schema.names, "token_ids"])
+        # Spark keeps the worker for other tasks, which need its memory
+        own.forget()
 
     return run
 
