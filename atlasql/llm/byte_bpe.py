@@ -69,14 +69,11 @@ class Transducer:
                     self.children.append({})
                     self.ends.append(-1)
             self.ends[node] = rank
-        self.forget()
-
-    def forget(self) -> None:
         self.pairs: dict[int, bool] = {}  # by both ids in one number
         self.halves: dict[int, tuple[int, int] | None] = {}
-        self._restart()
+        self.restart()
 
-    def _restart(self) -> None:
+    def restart(self) -> None:
         # a reading: tokens not yet emitted, last token, trie node under way
         self.readings = [(((), -1, 0),)]
         self.numbers = {self.readings[0]: 0}
@@ -143,7 +140,7 @@ class Transducer:
         if piece in self.ranks:
             return [self.ranks[piece]]
         if len(self.readings) > KEPT_STATES:
-            self._restart()
+            self.restart()
         out: list[int] = []
         state, known = 0, self.moves.get
         for byte in piece:
@@ -219,9 +216,10 @@ class Codec:
         return ids
 
     def forget(self) -> None:
-        """Drop what was learned from texts; only the vocabulary stays."""
+        """Drop the pieces and states met in texts.  Which tokens can be
+        neighbours stays: that takes little room and long to find out."""
         self.known, self.new = {}, {}
-        self.transducer.forget()
+        self.transducer.restart()
 
     def encode(self, text: str) -> bytes:
         """Ids as unsigned 32-bit integers, little-endian."""
