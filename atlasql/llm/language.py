@@ -27,7 +27,6 @@ from atlasql.llm.hashing import text_blocks
 from atlasql.llm.storage import stored
 from atlasql.llm.workers import share_library
 
-LANGUAGES = ("de", "en", "es", "fr")
 CELLS = 1 << 15
 # Neighbouring trigrams share letters; each counts for a third.
 TEMPER = 1 / 3
@@ -74,9 +73,16 @@ def trigram_model(texts: DataFrame, languages: tuple[str, ...]) -> np.ndarray:
     for part in counted.toArrow().to_batches():
         counts[part.column(0).to_numpy(), part.column(1).to_numpy()] = part.column(2).to_numpy()
     model = np.log((counts + 0.05) / (counts + 0.05).sum(axis=1, keepdims=True))
+    model[counts.sum(axis=1) == 0] = -1000  # no text to know the language by
     return np.vstack([model, np.full(CELLS, -np.log(CELLS))]).astype(np.float32)
 
 
+def declared_languages(declared: DataFrame) -> tuple[str, ...]:
+    """Every language that a row of the column ``declared`` names."""
+    named = declared.where("declared is not null and trim(declared) not in ('', 'und')").groupBy("declared").count()
+    return tuple(sorted(r.declared for r in named.collect()))
+
+
 def _scores(model):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = model.value
@@ -102,20 +108,22 @@ def identified(
     declared_col: str | None = "lang",
     host_col: str | None = "source",
     suffix_col: str | None = None,
-    languages: tuple[str, ...] = LANGUAGES,
+    languages: tuple[str, ...] | None = None,
     least: float = 0.5,
 ) -> DataFrame:
     """``(<id_col>, language, confidence, accepted)`` for each row of ``docs``.
 
-    Evidence whose column is null, or not named, counts for nothing.  A text
-    without letters has the language that the other evidence suggests, and is
-    not accepted; nor is ``und``, or a language less certain than ``least``.
-    Where no text declares one of ``languages``, all are ``und``."""
+    ``languages`` are all that the rows declare, unless given.  Evidence whose
+    column is null, or not named, counts for nothing.  A text without letters
+    has the language that the other evidence suggests, and is not accepted; nor
+    is ``und``, or a language less certain than ``least``.  Where no text
+    declares one of ``languages``, all are ``und``."""
     share_library(docs.sparkSession)
     named = lambda c: F.col(c).cast("string") if c else F.lit(None).cast("string")
     rows = docs.select(
         F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.lower(named(declared_col)).alias("declared"), named(host_col).alias("host"), F.lower(named(suffix_col)).alias("suffix")
     )
+    languages = declared_languages(rows.select("declared")) if languages is None else languages
     model = trigram_model(rows.select("text", "declared"), languages)
     kind = rows.schema["id"].dataType.simpleString()
     schema = f"id {kind}, declared string, host string, suffix string, text_score array<double>, trigrams long"
