@@ -133,6 +133,19 @@ def _describe(n: int):
     return run
 
 
+def _texts_by_digest(n: int):
+    """Texts to ``(digest, text)``, for those with words."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, sets, bounds in distinct_shingles(batch.column(0), n):
+                digest, _ = _digests(sets, bounds)
+                part = pa.RecordBatch.from_arrays([pa.array(digest), batch.column(0).slice(row, len(digest))], ["digest", "text"])
+                yield part.filter(pa.array(np.diff(bounds) > 0))
+
+    return run
+
+
 def _tiles(n: int, threshold: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bands = Bands(threshold)
@@ -270,15 +283,15 @@ def _pairs_by_bitmap(threshold: float, closest: bool):
     return run
 
 
-def _decide(docs: DataFrame, sets: DataFrame, pairs: DataFrame, n: int, threshold: float) -> DataFrame:
-    """The pairs ``(a, b)`` of digests that are linked, as ``(src, dst)``."""
-    owner = sets.select("digest", "owner")
-    named = pairs.join(owner.select(F.col("digest").alias("a"), F.col("owner").alias("id_a")), "a").join(
-        owner.select(F.col("digest").alias("b"), F.col("owner").alias("id_b")), "b"
-    )
-    right = docs.select(F.col("id").alias("id_b"), F.col("text").alias("text_b"))
-    left = docs.select(F.col("id").alias("id_a"), F.col("text").alias("text_a"))
-    both = named.join(right, "id_b").join(left, "id_a").select("a", "b", "text_a", "text_b")
+def _decide(texts: DataFrame, sets: DataFrame, pairs: DataFrame, n: int, threshold: float) -> DataFrame:
+    """The pairs ``(a, b)`` of digests that are linked, as ``(src, dst)``.
+    ``texts`` has a text under the id that owns its set, or under the digest
+    where no row with an id has it."""
+    key = lambda side: F.struct(F.col("owner").isNull().alias("nameless"), F.coalesce("owner", "digest").alias("key")).alias(f"key_{side}")
+    named = pairs.join(sets.select(F.col("digest").alias("a"), key("a")), "a").join(sets.select(F.col("digest").alias("b"), key("b")), "b")
+    named = named.select("a", "b", *(F.col(f"key_{x}.{c}").alias(f"{c}_{x}") for x in "ab" for c in ("nameless", "key")))
+    right, left = (texts.select(*(F.col(c).alias(f"{c}_{x}") for c in ("nameless", "key", "text"))) for x in "ba")
+    both = named.join(right, ["nameless_b", "key_b"]).join(left, ["nameless_a", "key_a"]).select("a", "b", "text_a", "text_b")
     return both.mapInArrow(_verified(n, threshold), "src long, dst long").distinct()
 
 
@@ -313,15 +326,19 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     share_library(docs.sparkSession)
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     rows = stored(docs.mapInArrow(_describe(words), "id long, n_shingles long, digest long, check long"), "ngram-sets")
-    # rows without an id cannot be looked up again; they count through equal texts
     sets = rows.where("n_shingles > 0").groupBy("digest", "check", "n_shingles").agg(F.min("id").alias("owner"))
+    # texts that only rows without an id have are looked up by their digest
+    nameless = docs.where("id is null").select("text").mapInArrow(_texts_by_digest(words), "digest long, text string")
+    nameless = stored(nameless.join(sets.where("owner is null").select("digest").distinct(), "digest", "left_semi").dropDuplicates(["digest"]), "ngram-nameless-texts")
+    texts = docs.where("id is not null").select(F.lit(False).alias("nameless"), F.col("id").alias("key"), "text")
+    texts = texts.union(nameless.select(F.lit(True), "digest", "text"))
     tiles = docs.select("text").mapInArrow(_tiles(words, threshold), "tile long, digest long")
     shared = stored(
         tiles.repartition("tile").sortWithinPartitions("tile", "digest").mapInArrow(_links_to_first, "tile long, first long, digest long"),
         "ngram-tiles",
     )
     stars = shared.select(F.col("first").alias("a"), F.col("digest").alias("b")).distinct()
-    links = stored(_decide(docs, sets, stars, words, threshold), "ngram-links")
+    links = stored(_decide(texts, sets, stars, words, threshold), "ngram-links")
     nodes = sets.select(F.col("digest").alias("node"))
     label = connected_components(nodes, links).withColumnRenamed("node", "digest")
     label = stored(label, "ngram-components")
@@ -334,7 +351,7 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         close, maps = _mixed_tile_pairs(members, label, maps, threshold, closest)
         if close.isEmpty():
             break
-        late = stored(_decide(docs, sets, close, words, threshold), "ngram-late-links")
+        late = stored(_decide(texts, sets, close, words, threshold), "ngram-late-links")
         label = _joined(label, late)
     owners = label.withColumnRenamed("label", "component").join(sets.groupBy("digest").agg(F.min("owner").alias("owner")), "digest")
     named = owners.join(owners.groupBy("component").agg(F.min("owner").alias("component_id")), "component").select("digest", "component_id")
