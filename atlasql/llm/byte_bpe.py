@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import re
 from array import array
 from collections.abc import Iterable, Iterator
 
@@ -27,6 +28,8 @@ from pyspark.sql import functions as F
 
 from atlasql.llm.workers import share_library
 
+# Ids decoded at once.
+STEP_IDS = 4096
 # The pieces that are encoded separately.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Entries kept before a worker starts its tables afresh (under 200 MB in all).
@@ -153,6 +156,10 @@ class Transducer:
         return out
 
 
+# Stretches of plain ASCII, and what lies between them.
+_RUNS = re.compile(rb"[\x00-\x7f]+|[\x80-\xff]+").findall
+
+
 class StreamDecoder:
     """Bytes to text in steps, by a UTF-8 state machine: the state is the
     range that the next byte must lie in and the number of bytes still due."""
@@ -164,27 +171,31 @@ class StreamDecoder:
     def feed(self, data: bytes) -> str:
         """Text finished by ``data``; each broken sequence reads as U+FFFD."""
         out = bytearray()
-        for byte in data:
-            if self.due and self.low <= byte <= self.high:
-                self.held.append(byte)
-                self.due, self.low, self.high = self.due - 1, 0x80, 0xBF
-                if not self.due:
-                    out += self.held
-                    self.held.clear()
+        for run in _RUNS(data):
+            if run[0] < 0x80 and not self.due:
+                out += run
                 continue
-            if self.due:
-                out += b"\xef\xbf\xbd"
-                self.held.clear()
-                self.due, self.low, self.high = 0, 0x80, 0xBF
-            if byte < 0x80:
-                out.append(byte)
-            elif 0xC2 <= byte <= 0xF4:
-                self.held.append(byte)
-                self.due = 1 if byte < 0xE0 else 2 if byte < 0xF0 else 3
-                self.low = {0xE0: 0xA0, 0xF0: 0x90}.get(byte, 0x80)
-                self.high = {0xED: 0x9F, 0xF4: 0x8F}.get(byte, 0xBF)
-            else:
-                out += b"\xef\xbf\xbd"
+            for byte in run:
+                if self.due and self.low <= byte <= self.high:
+                    self.held.append(byte)
+                    self.due, self.low, self.high = self.due - 1, 0x80, 0xBF
+                    if not self.due:
+                        out += self.held
+                        self.held.clear()
+                    continue
+                if self.due:
+                    out += b"\xef\xbf\xbd"
+                    self.held.clear()
+                    self.due, self.low, self.high = 0, 0x80, 0xBF
+                if byte < 0x80:
+                    out.append(byte)
+                elif 0xC2 <= byte <= 0xF4:
+                    self.held.append(byte)
+                    self.due = 1 if byte < 0xE0 else 2 if byte < 0xF0 else 3
+                    self.low = {0xE0: 0xA0, 0xF0: 0x90}.get(byte, 0x80)
+                    self.high = {0xED: 0x9F, 0xF4: 0x8F}.get(byte, 0xBF)
+                else:
+                    out += b"\xef\xbf\xbd"
         return out.decode()
 
     def close(self) -> str:
@@ -271,6 +282,15 @@ def encoded(docs: DataFrame, ranks_path: str, text_col: str = "text") -> DataFra
     return docs.mapInArrow(_with_ids(ranks, docs.columns.index(text_col)), schema)
 
 
+def _decoded_digest(ids: bytes, decode) -> str:
+    """SHA-256 of the text that ``ids`` decode to, ``STEP_IDS`` at a time."""
+    decoder, digest = StreamDecoder(), hashlib.sha256()
+    for at in range(0, len(ids), 4 * STEP_IDS):
+        digest.update(decoder.feed(decode(ids[at : at + 4 * STEP_IDS])).encode())
+    digest.update(decoder.close().encode())
+    return digest.hexdigest()
+
+
 def _digests(ranks_file):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         decode = codec(ranks_file.value).decode
@@ -281,7 +301,7 @@ def _digests(ranks_file):
                     batch.column(0),
                     pa.array([len(x) // 4 for x in map(memoryview, map(pa.BinaryScalar.as_py, ids))], pa.int64()),
                     pa.array([hashlib.sha256(x.as_py()).hexdigest() for x in ids]),
-                    pa.array([hashlib.sha256(decode(x.as_py())).hexdigest() for x in ids]),
+                    pa.array([_decoded_digest(x.as_py(), decode) for x in ids]),
                 ],
                 ["id", "n_tokens", "ids_sha256", "decoded_sha256"],
             )
