@@ -11,17 +11,34 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from atlasql.llm import byte_bpe, language, mixing, ngram_join, passages, quality_ranking, quality_rules, secrets, url_filter
-from atlasql.sources.catalog import load_table
+from atlasql.llm import (
+    alignment,
+    byte_bpe,
+    language,
+    mixing,
+    ngram_join,
+    passages,
+    quality_ranking,
+    quality_rules,
+    secrets,
+    token_files,
+    url_filter,
+)
+from atlasql.sources.catalog import load_table, work_folder
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 
 
+def tokenizer_path(name: str, tokenizer_dir: str | None = None) -> str:
+    """The file ``name`` in ``tokenizer_dir``, by default the folder named by
+    the environment variable TOKENIZER_DIR."""
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
+
+
 def ranks_path(tokenizer_dir: str | None = None) -> str:
-    """The rank file in ``tokenizer_dir``, by default the folder named by the
-    environment variable TOKENIZER_DIR."""
-    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANKS_FILE)
+    """The rank file of the byte-level tokenizer."""
+    return tokenizer_path(RANKS_FILE, tokenizer_dir)
 
 
 def near_copies(spark: SparkSession, catalog: str) -> DataFrame:
@@ -79,3 +96,17 @@ def document_secrets(spark: SparkSession, catalog: str) -> DataFrame:
         F.sha2(secrets.spans_text(base), 256).alias("base_sha256"),
         secrets.spans_text(F.col("spans")).alias("spans"),
     )
+
+
+def stored_tokens(spark: SparkSession, catalog: str) -> DataFrame:
+    """Where each document's ids lie in the token stream of the corpus, with
+    their checksum, read back from the files that hold them."""
+    path = work_folder(spark, "token-files")
+    token_files.write_token_files(load_table(spark, catalog, "documents"), tokenizer_path("word_bpe_49k.json"), path, end_id=2)
+    return token_files.checksums(token_files.read_token_files(spark, path))
+
+
+def aligned_tokens(spark: SparkSession, catalog: str) -> DataFrame:
+    """How two tokenizers' tokens correspond in each document and corpus-wide."""
+    docs = load_table(spark, catalog, "documents")
+    return alignment.aligned_corpus(docs, tokenizer_path("byte_bpe_50k.json"), tokenizer_path("piece_bpe_32k.model"))
