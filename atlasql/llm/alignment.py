@@ -20,6 +20,7 @@ from __future__ import annotations
 import hashlib
 from array import array
 from collections.abc import Iterator
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -32,8 +33,8 @@ from atlasql.llm.storage import stored
 from atlasql.llm.word_cache import WordCache
 from atlasql.llm.workers import share_library
 
-# Text bytes aligned at once, and bytes of windows kept between such steps.
-STEP_BYTES, KEPT_BYTES = 1 << 20, 24 << 20
+# Characters of text aligned at once, and windows kept between such steps (about 120 MB).
+STEP_CHARS, KEPT_WINDOWS = 1 << 20, 300_000
 # Most pairs that are sent to every executor at once (about 50 MB).
 BROADCAST_PAIRS = 1_000_000
 TEXT_SCHEMA = "row long, id {}, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, links array<struct<a: int, b: int, n: int>>"
@@ -72,34 +73,19 @@ class Side:
 
     def __init__(self, tokens: list[bytes]):
         self.tokens = tokens
-        self.size_list = [len(t) for t in tokens]
-        self.sizes = np.array(self.size_list, dtype=np.int64)
+        self.sizes = np.array([len(t) for t in tokens], dtype=np.int64)
         self.spaced = np.array([t.startswith(b" ") for t in tokens])
 
-    def spells(self, ids: np.ndarray, data: bytes) -> bool:
-        return b"".join(map(self.tokens.__getitem__, ids.tolist())) == data
-
-
-def align(a: list[int], b: list[int], size_a: list[int], size_b: list[int]) -> tuple[list[str], list[tuple[int, int]]]:
-    """Groups, as ``a1,a2|b1``, and links of two token sequences that spell
-    the same bytes."""
-    groups, links = [], []
-    i = j = first_a = first_b = 0
-    end_a, end_b = size_a[a[0]], size_b[b[0]]
-    while True:
-        links.append((a[i], b[j]))
-        if end_a == end_b:
-            groups.append(f"{','.join(map(str, a[first_a : i + 1]))}|{','.join(map(str, b[first_b : j + 1]))}")
-            i, j = first_a, first_b = i + 1, j + 1
-            if i == len(a):
-                return groups, links
-            end_a, end_b = end_a + size_a[a[i]], end_b + size_b[b[j]]
-        elif end_a < end_b:
-            i += 1
-            end_a += size_a[a[i]]
-        else:
-            j += 1
-            end_b += size_b[b[j]]
+    def spells(self, ids: list[int], data: bytes) -> bool:
+        return b"".join(map(self.tokens.__getitem__, ids)) == data
+
+
+def ends_met(ends_a: np.ndarray, ends_b: np.ndarray) -> np.ndarray:
+    """For each byte offset, how many of both sequences have a token end there."""
+    met = np.zeros(ends_a[-1] + 1 if len(ends_a) else 1, dtype=np.int8)
+    met[ends_a] = 1
+    met[ends_b] += 1
+    return met
 
 
 class Windows:
@@ -107,70 +93,85 @@ class Windows:
 
     def __init__(self, a: Side, b: Side):
         self.a, self.b = a, b
+        # an id as text, with what may follow it
+        self.ids = max(len(a.tokens), len(b.tokens))
+        self.names = [f"{i}{mark}" for mark in ",|;" for i in range(self.ids)]
         self.clear()
 
     def clear(self) -> None:
         self.numbers: dict[tuple[bytes, bytes], int] = {}
         self.groups: list[str] = []
         self.n_groups = array("q")
-        # links of all windows in a row, as numbers of distinct pairs
+        # links of all windows in a row, as both ids in one number
         self.links, self.bounds = array("q"), array("q", [0])
-        self.pair_numbers: dict[tuple[int, int], int] = {}
-        self.held = 0
-
-    def _aligned(self, window: tuple[bytes, bytes]) -> int:
-        a, b = (memoryview(ids).cast("I").tolist() for ids in window)
-        groups, links = align(a, b, self.a.size_list, self.b.size_list)
-        self.groups.append(";".join(groups))
-        self.n_groups.append(len(groups))
-        self.links.extend(self.pair_numbers.setdefault(pair, len(self.pair_numbers)) for pair in links)
-        self.bounds.append(len(self.links))
-        self.held += 400 + 20 * (len(a) + len(b))
-        number = self.numbers[window] = len(self.groups) - 1
-        return number
-
-    def of(self, a: np.ndarray, b: np.ndarray) -> list[int]:
+
+    def cut(self, a: np.ndarray, b: np.ndarray) -> list[int]:
         """Numbers of the windows of a text with the ids ``a`` and ``b``."""
         ends_a, ends_b = np.cumsum(self.a.sizes[a]), np.cumsum(self.b.sizes[b])
-        met = np.zeros(ends_a[-1] + 1, dtype=np.int8)
-        met[ends_a] = 1
-        met[ends_b] += 1
+        met = ends_met(ends_a, ends_b)
         # places after the tokens that end together
         shared_a, shared_b = np.flatnonzero(met[ends_a] == 2) + 1, np.flatnonzero(met[ends_b] == 2) + 1
         anchor = np.ones(len(shared_a), dtype=bool)
         anchor[:-1] = self.a.spaced[a[shared_a[:-1]]] & self.b.spaced[b[shared_b[:-1]]]
         cuts = [[0, *(4 * shared[anchor]).tolist()] for shared in (shared_a, shared_b)]
         parts = (map(ids.tobytes().__getitem__, map(slice, cut, cut[1:])) for ids, cut in zip((a, b), cuts))
-        known, out = self.numbers.get, []
-        for window in zip(*parts):
-            number = known(window)
-            out.append(self._aligned(window) if number is None else number)
-        return out
+        numbers, number = self.numbers, self.numbers.setdefault
+        return [number(window, len(numbers)) for window in zip(*parts)]
+
+    def align(self) -> None:
+        """Align the windows met since the last call, all at once: each starts
+        and ends where both sides do."""
+        fresh = list(islice(self.numbers, len(self.groups), None))
+        if not fresh:
+            return
+        a, b = (np.frombuffer(b"".join(side), dtype=np.uint32).astype(np.int64) for side in zip(*fresh))
+        ends_a, ends_b = np.cumsum(self.a.sizes[a]), np.cumsum(self.b.sizes[b])
+        tokens = np.cumsum([(len(x) // 4, len(y) // 4) for x, y in fresh], axis=0)
+        ends = ends_a[tokens[:, 0] - 1]
+        met = ends_met(ends_a, ends_b)
+        # between neighbouring ends lie bytes of one token on each side: a link
+        cuts = np.flatnonzero(met)
+        links = a[np.searchsorted(ends_a, cuts)] << 32 | b[np.searchsorted(ends_b, cuts)]
+        self.bounds.extend((len(self.links) + np.searchsorted(cuts, ends, side="right")).tolist())
+        self.links.frombytes(links.tobytes())
+        # groups in turn, the ids of one side before those of the other
+        shared = np.flatnonzero(met == 2)
+        before_b = np.concatenate([[0], np.searchsorted(ends_b, shared, side="right")])
+        until_a = np.searchsorted(ends_a, shared, side="right")
+        order = np.empty(len(a) + len(b), dtype=np.int64)
+        order[np.arange(len(a)) + before_b[np.searchsorted(shared, ends_a)]] = a + self.ids * (met[ends_a] == 2)
+        order[np.arange(len(b)) + until_a[np.searchsorted(shared, ends_b)]] = b + 2 * self.ids * (met[ends_b] == 2)
+        names = list(map(self.names.__getitem__, order.tolist()))
+        places = [0, *tokens.sum(axis=1).tolist()]
+        self.groups += ["".join(names[x:y]) for x, y in zip(places, places[1:])]
+        self.n_groups.extend(np.diff(np.searchsorted(shared, ends, side="right"), prepend=0).tolist())
 
     def links_of(self, texts: list[list[int]]) -> tuple[pa.Array, np.ndarray]:
         """The distinct links of each text with their occurrences, and the
         number of all its links."""
         owner = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
-        window = np.fromiter((n for t in texts for n in t), dtype=np.int64, count=len(owner))
+        window = np.fromiter(chain.from_iterable(texts), dtype=np.int64, count=len(owner))
         links, bounds = np.frombuffer(self.links, dtype=np.int64), np.frombuffer(self.bounds, dtype=np.int64)
         sizes = bounds[window + 1] - bounds[window]
         after = np.cumsum(sizes)
         at = np.arange(after[-1] if len(after) else 0) + np.repeat(bounds[window] - after + sizes, sizes)
         owner = np.repeat(owner, sizes)
-        distinct, n = np.unique(owner << 32 | links[at], return_counts=True)
-        pairs = np.array(list(self.pair_numbers), dtype=np.int32).reshape(-1, 2)[distinct & 0xFFFFFFFF]
-        rows = pa.StructArray.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1]), pa.array(n, pa.int32())], ["a", "b", "n"])
+        pairs, pair = np.unique(links[at], return_inverse=True)
+        distinct, n = np.unique(owner << 32 | pair, return_counts=True)
+        pairs = pairs[distinct & 0xFFFFFFFF]
+        columns = pairs >> 32, pairs & 0xFFFFFFFF, n
+        rows = pa.StructArray.from_arrays([pa.array(c, pa.int32()) for c in columns], ["a", "b", "n"])
         offsets = np.searchsorted(distinct >> 32, np.arange(len(texts) + 1))
         return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), rows), np.bincount(owner, minlength=len(texts))
 
 
 def _steps(texts: pa.Array) -> Iterator[tuple[int, list[str]]]:
-    """``(first row, texts)`` in steps of about ``STEP_BYTES``; null reads as empty."""
+    """``(first row, texts)`` in steps of about ``STEP_CHARS``; null reads as empty."""
     first, held, size = 0, [], 0
     for text in texts:
         held.append(text.as_py() or "")
         size += len(held[-1])
-        if size >= STEP_BYTES:
+        if size >= STEP_CHARS:
             yield first, held
             first, held, size = first + len(held), [], 0
     if held:
@@ -181,28 +182,29 @@ def _alignments(definition, model):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = WordCache(definition.value)
         pieces = sentencepiece.SentencePieceProcessor(model_proto=model.value)
-        a_side, b_side = Side(byte_level_tokens(words)), Side(piece_tokens(pieces))
-        windows, row = Windows(a_side, b_side), TaskContext.get().partitionId() << 33
+        b_side = Side(piece_tokens(pieces))
+        windows, row = Windows(Side(byte_level_tokens(words)), b_side), TaskContext.get().partitionId() << 33
         for batch in batches:
             for first, texts in _steps(batch.column(1)):
-                if windows.held > KEPT_BYTES:
+                if len(windows.numbers) > KEPT_WINDOWS:
                     windows.clear()
-                found, counts, digests = [], np.zeros((3, len(texts)), dtype=np.int64), []
-                for k, (text, ids) in enumerate(zip(texts, pieces.encode(texts, num_threads=1))):
-                    data = b" " + text.encode()
-                    a, b = np.frombuffer(words.encode(" " + text), dtype=np.uint32), np.array(ids, dtype=np.uint32)
-                    same = bool(text) and a_side.spells(a, data) and b_side.spells(b, data)
-                    own = windows.of(a, b) if same else []
-                    found.append(own)
-                    if same:
-                        counts[:, k] = len(a), len(b), sum(map(windows.n_groups.__getitem__, own))
-                    digests.append(hashlib.sha256(";".join(map(windows.groups.__getitem__, own)).encode()).hexdigest() if same else "")
+                found, n_a, n_b = [], [], []
+                for text, b in zip(texts, pieces.encode(texts, num_threads=1)):
+                    # the byte-level tokens always spell their text
+                    same = text and b_side.spells(b, b" " + text.encode())
+                    a = np.frombuffer(words.encode(" " + text), dtype=np.uint32) if same else []
+                    found.append(windows.cut(a, np.array(b, dtype=np.uint32)) if same else [])
+                    n_a.append(len(a))
+                    n_b.append(len(b) if same else 0)
+                windows.align()
+                n_groups = [sum(map(windows.n_groups.__getitem__, own)) for own in found]
+                groups = ("".join(map(windows.groups.__getitem__, own))[:-1] for own in found)
+                digests = [hashlib.sha256(g.encode()).hexdigest() if g else "" for g in groups]
                 links, n_links = windows.links_of(found)
-                columns = [np.arange(row, row + len(texts)), *counts, n_links]
+                rows = np.arange(row, row + len(texts))
                 row += len(texts)
-                rows, n_a, n_b, n_groups, n_links = map(pa.array, columns)
                 yield pa.RecordBatch.from_arrays(
-                    [rows, batch.column(0).slice(first, len(texts)), n_a, n_b, n_groups, n_links, pa.array(digests, pa.string()), links],
+                    [pa.array(rows), batch.column(0).slice(first, len(texts)), *map(pa.array, (n_a, n_b, n_groups, n_links, digests)), links],
                     ["row", "id", "n_a", "n_b", "n_groups", "n_links", "groups_sha256", "links"],
                 )
 

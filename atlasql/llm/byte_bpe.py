@@ -210,7 +210,6 @@ class Codec:
 
     def __init__(self, ranks: dict[bytes, int]):
         self.transducer = Transducer(ranks)
-        self.bytes_of = [self.transducer.tokens.get(i, b"") for i in range(max(ranks.values()) + 1)]
         self.split = regex.compile(PIECES).findall
         self.known: dict[str, bytes] = {}
         self.new: dict[str, bytes] = {}
@@ -226,36 +225,32 @@ class Codec:
             table[piece] = ids
         return ids
 
-    def forget(self) -> None:
-        """Drop the pieces and states met in texts.  Which tokens can be
-        neighbours stays: that takes little room and long to find out."""
-        self.known, self.new = {}, {}
-        self.transducer.restart()
-
     def encode(self, text: str) -> bytes:
         """Ids as unsigned 32-bit integers, little-endian."""
         known = self.known.get
         return b"".join([known(p) or self._piece(p) for p in self.split(text)])
 
     def decode(self, ids: bytes) -> bytes:
-        return b"".join(map(self.bytes_of.__getitem__, memoryview(ids).cast("I")))
+        return decoded(ids, self.transducer.tokens)
 
 
-_codecs: dict[str, Codec] = {}
+def decoded(ids: bytes, tokens: dict[int, bytes]) -> bytes:
+    """The bytes of packed ids."""
+    return b"".join(map(tokens.__getitem__, memoryview(ids).cast("I")))
 
 
-def codec(ranks_file: bytes) -> Codec:
-    """The worker's codec for these rank lines, made once."""
-    key = hashlib.sha256(ranks_file).hexdigest()
-    if key not in _codecs:
-        _codecs.clear()
-        _codecs[key] = Codec(read_ranks(ranks_file))
-    return _codecs[key]
+# Which tokens can be neighbours takes long to find out and little room: a
+# worker keeps it between tasks, under the rank lines' digest, as two arrays.
+_pairs: dict[str, tuple[array, bytes]] = {}
 
 
 def _with_ids(ranks_file, at: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = codec(ranks_file.value)
+        # Spark keeps the worker for other tasks, which need its memory, so
+        # the codec itself lives as long as this task
+        own, key = Codec(read_ranks(ranks_file.value)), hashlib.sha256(ranks_file.value).hexdigest()
+        pairs = own.transducer.pairs
+        pairs.update(zip(*_pairs.get(key, ((), ()))))
         for batch in batches:
             texts = batch.column(at)
             # slices keep the ids of one step small beside long texts
@@ -263,8 +258,8 @@ def _with_ids(ranks_file, at: int):
                 ids = [own.encode(t.as_py() or "") for t in texts.slice(row, 512)]
                 part = batch.slice(row, 512)
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(ids, pa.binary())], [*batch.schema.names, "token_ids"])
-        # Spark keeps the worker for other tasks, which need its memory
-        own.forget()
+        _pairs.clear()
+        _pairs[key] = array("Q", pairs), bytes(pairs.values())
 
     return run
 
@@ -282,18 +277,18 @@ def encoded(docs: DataFrame, ranks_path: str, text_col: str = "text") -> DataFra
     return docs.mapInArrow(_with_ids(ranks, docs.columns.index(text_col)), schema)
 
 
-def _decoded_digest(ids: bytes, decode) -> str:
+def _decoded_digest(ids: bytes, tokens: dict[int, bytes]) -> str:
     """SHA-256 of the text that ``ids`` decode to, ``STEP_IDS`` at a time."""
     decoder, digest = StreamDecoder(), hashlib.sha256()
     for at in range(0, len(ids), 4 * STEP_IDS):
-        digest.update(decoder.feed(decode(ids[at : at + 4 * STEP_IDS])).encode())
+        digest.update(decoder.feed(decoded(ids[at : at + 4 * STEP_IDS], tokens)).encode())
     digest.update(decoder.close().encode())
     return digest.hexdigest()
 
 
 def _digests(ranks_file):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        decode = codec(ranks_file.value).decode
+        tokens = {i: t for t, i in read_ranks(ranks_file.value).items()}
         for batch in batches:
             ids = batch.column(1)
             yield pa.RecordBatch.from_arrays(
@@ -301,7 +296,7 @@ def _digests(ranks_file):
                     batch.column(0),
                     pa.array([len(x) // 4 for x in map(memoryview, map(pa.BinaryScalar.as_py, ids))], pa.int64()),
                     pa.array([hashlib.sha256(x.as_py()).hexdigest() for x in ids]),
-                    pa.array([_decoded_digest(x.as_py(), decode) for x in ids]),
+                    pa.array([_decoded_digest(x.as_py(), tokens) for x in ids]),
                 ],
                 ["id", "n_tokens", "ids_sha256", "decoded_sha256"],
             )

@@ -16,12 +16,13 @@ that cannot matter:
   without forming all their pairs.
 * **Bitmap signatures.**  In tiles that still hold several components,
   members of different components are compared by parity bitmaps of their
-  sets: the differing bits bound the overlap from above.  The closest member
-  of each component is tried first, all members where that left components
-  apart.  Tiles of more than
-  ``TILE_ROWS`` sets are cut into blocks that meet pairwise in separate tasks.
-* **Exact intersection.**  Surviving pairs are decided on the sorted arrays of
-  both texts' shingle hashes (64 bits).
+  sets: the differing bits bound the overlap from above.  Only members that
+  may link to another component go on.  Tiles of more than ``TILE_ROWS`` sets
+  are cut into blocks that meet pairwise in separate tasks.
+* **Exact intersection.**  Their pairs are decided on the sorted arrays of both
+  texts' shingle hashes (64 bits), inside the tile's task.  It joins components
+  as it goes and skips pairs already joined, so a tile hands on fewer links
+  than it has members.
 
 Rows: a null or wordless text has an empty set and links with nothing;
 repeated rows form one component; rows without an id take part and pass their
@@ -194,6 +195,15 @@ def _links_to_first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield pa.RecordBatch.from_arrays([pa.array(tiles[keep]), pa.array(head[keep]), pa.array(digests[keep])], ["tile", "first", "digest"])
 
 
+def _linked(x: np.ndarray, y: np.ndarray, t: Fraction) -> bool:
+    """Whether two sorted sets share at least ``t`` of their union."""
+    if len(x) > len(y):
+        x, y = y, x
+    place = np.searchsorted(y, x)
+    common = int(np.count_nonzero(y[np.minimum(place, len(y) - 1)] == x))
+    return t.denominator * common >= t.numerator * (len(x) + len(y) - common)
+
+
 def _verified(n: int, threshold: float):
     t = Fraction(str(threshold))
 
@@ -209,11 +219,7 @@ def _verified(n: int, threshold: float):
                 for i, ((da, x), (db, y)) in enumerate(zip(left, right), at):
                     if da != a[i] or db != b[i]:
                         continue  # another text under a repeated id
-                    if len(x) > len(y):
-                        x, y = y, x
-                    place = np.searchsorted(y, x)
-                    common = int(np.count_nonzero(y[np.minimum(place, len(y) - 1)] == x))
-                    linked[i] = t.denominator * common >= t.numerator * (len(x) + len(y) - common)
+                    linked[i] = _linked(x, y, t)
             yield pa.RecordBatch.from_arrays([pa.array(a[linked]), pa.array(b[linked])], ["src", "dst"])
 
     return run
@@ -237,76 +243,118 @@ def _bitmaps(n: int):
     return run
 
 
-def _pairs_by_bitmap(threshold: float, closest: bool):
-    """Pairs of different components whose bitmaps allow a link; with
-    ``closest`` only the nearest member of each component for each set."""
-    t = Fraction(str(threshold))
+def _tile_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, list[list]]]:
+    """``(tile, i, j)`` and the other columns' rows, for each such key of a
+    sorted input."""
+    held, key = [], None
+    for batch in batches:
+        for tile, i, j, *row in zip(*(c.to_pylist() for c in batch.columns)):
+            if (tile, i, j) != key:
+                if held:
+                    yield key, held
+                held, key = [], (tile, i, j)
+            held.append(row)
+    if held:
+        yield key, held
+
+
+def _close_pairs(label: np.ndarray, block: np.ndarray, size: np.ndarray, bitmaps: list[bytes], t: Fraction) -> Iterator[tuple[int, np.ndarray]]:
+    """Each member with those after it that have another label and a bitmap
+    that allows a link; where two blocks meet, only pairs across them."""
     low, high = t.denominator - t.numerator, t.denominator + t.numerator
-
-    def close(rows: list[tuple]) -> Iterator[tuple[int, int]]:
-        """In a tile that joins two blocks, only pairs across them."""
-        words = min(len(r[4]) for r in rows) // 8
-        maps = np.stack([_folded(np.frombuffer(r[4], dtype=np.uint64), words) for r in rows])
-        digest, label, block, size = (np.array([r[i] for r in rows]) for i in range(4))
-        across = len(np.unique(block)) > 1
-        for i in range(len(rows) - 1):
-            j = np.flatnonzero((label[i + 1 :] != label[i]) & ((block[i + 1 :] != block[i]) | (not across))) + i + 1
-            if len(j):
-                differ = np.bitwise_count(maps[j] ^ maps[i]).sum(axis=1, dtype=np.int64)
-                near = high * differ <= low * (size[j] + size[i])
-                j, differ = j[near], differ[near]
-                if closest and len(j) > 1:
-                    j = j[np.argsort(differ, kind="stable")]
-                    j = j[np.unique(label[j], return_index=True)[1]]
-                for k in digest[j].tolist():
-                    yield min(int(digest[i]), k), max(int(digest[i]), k)
+    words = min(map(len, bitmaps)) // 8
+    maps = np.stack([_folded(np.frombuffer(b, dtype=np.uint64), words) for b in bitmaps])
+    across = len(np.unique(block)) > 1
+    for i in range(len(label) - 1):
+        j = np.flatnonzero((label[i + 1 :] != label[i]) & ((block[i + 1 :] != block[i]) | (not across))) + i + 1
+        if len(j):
+            differ = np.bitwise_count(maps[j] ^ maps[i]).sum(axis=1, dtype=np.int64)
+            yield i, j[high * differ <= low * (size[j] + size[i])]
+
+
+def _close_members(threshold: float):
+    """Members of a tile that may link to another of its components."""
+    t = Fraction(str(threshold))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, key, told = [], None, set()
+        for key, rows in _tile_rows(batches):
+            digest, label, block, size = (np.array(c) for c in list(zip(*rows))[:4])
+            close = np.zeros(len(rows), dtype=bool)
+            for i, j in _close_pairs(label, block, size, [r[4] for r in rows], t):
+                close[j] = True
+                close[i] |= len(j) > 0
+            if close.any():
+                columns = [*(np.full(close.sum(), k) for k in key), digest[close], label[close], block[close]]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["tile", "i", "j", "digest", "label", "block"])
 
-        def flush() -> pa.RecordBatch:
-            if len(told) > 1_000_000:
-                told.clear()
-            # most pairs share several tiles
-            found = [p for p in set(close(held)) if p not in told] if len(held) > 1 else []
-            told.update(found)
-            return pa.RecordBatch.from_arrays([pa.array([x for x, _ in found], pa.int64()), pa.array([y for _, y in found], pa.int64())], ["a", "b"])
+    return run
 
-        for batch in batches:
-            for tile, i, j, *row in zip(*(c.to_pylist() for c in batch.columns)):
-                if (tile, i, j) != key:
-                    yield flush()
-                    held, key = [], (tile, i, j)
-                held.append(tuple(row))
-        yield flush()
+
+def _links_in_tiles(n: int, threshold: float):
+    """Links that join the components of a tile, decided on its texts."""
+    t = Fraction(str(threshold))
+
+    def links(rows: list[list]) -> Iterator[tuple[int, int]]:
+        digest, label, block, texts = zip(*rows)
+        sets = [s for _, s in _sets_of(pa.array(texts, pa.string()), n)]
+        above = {x: x for x in label}
+
+        def top(x: int) -> int:
+            while above[x] != x:
+                above[x] = x = above[above[x]]
+            return x
+
+        sizes = np.array([len(s) for s in sets])
+        for i, near in _close_pairs(np.array(label), np.array(block), sizes, [_bitmap(s) for s in sets], t):
+            for j in near.tolist():
+                a, b = top(label[i]), top(label[j])
+                if a != b and _linked(sets[i], sets[j], t):
+                    above[a] = b
+                    yield digest[i], digest[j]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, rows in _tile_rows(batches):
+            found = list(links(rows))
+            if found:
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found)], ["src", "dst"])
 
     return run
 
 
+def _set_keys(sets: DataFrame) -> DataFrame:
+    """``(digest, nameless, key)``: where each set's text is found, under the
+    id that owns it or, where no row with an id has it, under its digest."""
+    return sets.select("digest", F.col("owner").isNull().alias("nameless"), F.coalesce("owner", "digest").alias("key"))
+
+
 def _decide(texts: DataFrame, sets: DataFrame, pairs: DataFrame, n: int, threshold: float) -> DataFrame:
-    """The pairs ``(a, b)`` of digests that are linked, as ``(src, dst)``.
-    ``texts`` has a text under the id that owns its set, or under the digest
-    where no row with an id has it."""
-    key = lambda side: F.struct(F.col("owner").isNull().alias("nameless"), F.coalesce("owner", "digest").alias("key")).alias(f"key_{side}")
-    named = pairs.join(sets.select(F.col("digest").alias("a"), key("a")), "a").join(sets.select(F.col("digest").alias("b"), key("b")), "b")
-    named = named.select("a", "b", *(F.col(f"key_{x}.{c}").alias(f"{c}_{x}") for x in "ab" for c in ("nameless", "key")))
+    """The pairs ``(a, b)`` of digests that are linked, as ``(src, dst)``."""
+    keys = _set_keys(sets)
+    named = pairs.join(keys.toDF("a", "nameless_a", "key_a"), "a").join(keys.toDF("b", "nameless_b", "key_b"), "b")
     right, left = (texts.select(*(F.col(c).alias(f"{c}_{x}") for c in ("nameless", "key", "text"))) for x in "ba")
     both = named.join(right, ["nameless_b", "key_b"]).join(left, ["nameless_a", "key_a"]).select("a", "b", "text_a", "text_b")
     return both.mapInArrow(_verified(n, threshold), "src long, dst long").distinct()
 
 
-def _mixed_tile_pairs(members: DataFrame, label: DataFrame, maps: DataFrame, threshold: float, closest: bool) -> tuple[DataFrame, DataFrame]:
-    """``(a, b)``: digests to compare, from the tiles with several components;
-    and the bitmaps of the sets in those tiles."""
+def _late_links(docs: DataFrame, texts: DataFrame, sets: DataFrame, members: DataFrame, label: DataFrame, n: int, threshold: float) -> DataFrame:
+    """Links ``(src, dst)`` that join components of tiles with several."""
     labelled = members.join(label, "digest")
     split = labelled.groupBy("tile").agg(F.count("*").alias("n"), F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
     blocks = labelled.join(split.select("tile", F.ceil(F.col("n") / TILE_ROWS).cast("int").alias("blocks")), "tile")
     blocks = stored(blocks.withColumn("block", F.expr("int(pmod(xxhash64(digest), blocks))")), "ngram-mixed-tiles")
-    maps = stored(maps.join(blocks.select("digest").distinct(), "digest", "left_semi").dropDuplicates(["digest"]), "ngram-bitmaps")
+    maps = docs.select("text").mapInArrow(_bitmaps(n), "digest long, size long, bitmap binary")
+    maps = maps.join(blocks.select("digest").distinct(), "digest", "left_semi").dropDuplicates(["digest"])
     meet = blocks.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     meet = meet.select("tile", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "digest", "label", "block").join(maps, "digest")
     meet = meet.select("tile", "i", "j", "digest", "label", "block", "size", "bitmap").repartition("tile", "i", "j").sortWithinPartitions("tile", "i", "j")
-    return stored(meet.mapInArrow(_pairs_by_bitmap(threshold, closest), "a long, b long").distinct(), "ngram-close-pairs"), maps
+    close = stored(meet.mapInArrow(_close_members(threshold), "tile long, i long, j long, digest long, label long, block long"), "ngram-close-members")
+    # an id may own several rows; the text with the set's digest is the one
+    wanted = close.select("digest").distinct().join(_set_keys(sets), "digest")
+    found = texts.join(wanted.select("nameless", "key").distinct(), ["nameless", "key"], "left_semi").select("text")
+    found = stored(found.mapInArrow(_texts_by_digest(n), "digest long, text string").dropDuplicates(["digest"]), "ngram-close-texts")
+    tiles = close.join(found, "digest").select("tile", "i", "j", "digest", "label", "block", "text")
+    tiles = tiles.repartition("tile", "i", "j").sortWithinPartitions("tile", "i", "j")
+    return stored(tiles.mapInArrow(_links_in_tiles(n, threshold), "src long, dst long"), "ngram-late-links")
 
 
 def _joined(label: DataFrame, links: DataFrame) -> DataFrame:
@@ -345,14 +393,7 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
     # tiles that still hold several components
     members = shared.select("tile", "digest").union(shared.select("tile", F.col("first").alias("digest")).distinct())
-    maps = docs.select("text").mapInArrow(_bitmaps(words), "digest long, size long, bitmap binary")
-    for closest in (True, False):
-        # the sets in tiles that stay mixed are among those of the first pass
-        close, maps = _mixed_tile_pairs(members, label, maps, threshold, closest)
-        if close.isEmpty():
-            break
-        late = stored(_decide(texts, sets, close, words, threshold), "ngram-late-links")
-        label = _joined(label, late)
+    label = _joined(label, _late_links(docs, texts, sets, members, label, words, threshold))
     owners = label.withColumnRenamed("label", "component").join(sets.groupBy("digest").agg(F.min("owner").alias("owner")), "digest")
     named = owners.join(owners.groupBy("component").agg(F.min("owner").alias("component_id")), "component").select("digest", "component_id")
     out = rows.where("n_shingles > 0").join(named, "digest").select("id", "n_shingles", "component_id")
@@ -366,9 +407,12 @@ def without_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     compared by equal texts only, among themselves."""
     groups = stored(near_copies(docs, id_col, text_col, words, threshold), "ngram-groups")
     key = docs[id_col]
-    later = stored(groups.where(F.col(id_col) != F.col("component_id")).select(F.col(id_col).alias("_id")).distinct(), "ngram-later-copies")
-    repeated = stored(groups.where(F.col(id_col).isNotNull()).groupBy(F.col(id_col).alias("_id")).count().where("count > 1").select("_id"), "ngram-repeated-ids")
-    first = docs.join(later, key == F.col("_id"), "left_anti")
-    single = first.where(key.isNotNull()).join(repeated, key == F.col("_id"), "left_anti")
-    same = first.join(repeated, key == F.col("_id"), "left_semi").dropDuplicates([id_col])
+    # the name of the ids to look up clashes with no column
+    own = "_".join(["id", *docs.columns])
+    ids = groups.where(F.col(id_col).isNotNull()).withColumnRenamed(id_col, own)
+    later = stored(ids.where(F.col(own) != F.col("component_id")).select(own).distinct(), "ngram-later-copies")
+    repeated = stored(ids.groupBy(own).count().where("count > 1").select(own), "ngram-repeated-ids")
+    first = docs.join(later, key == F.col(own), "left_anti")
+    single = first.where(key.isNotNull()).join(repeated, key == F.col(own), "left_anti")
+    same = first.join(repeated, key == F.col(own), "left_semi").dropDuplicates([id_col])
     return single.unionByName(same).unionByName(docs.where(key.isNull()).dropDuplicates([text_col]))
