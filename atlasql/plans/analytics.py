@@ -31,12 +31,13 @@ def adaptive_cells(
     the crowded cells of its finest size on, so sparse regions leave early.  A
     cell is final when it is at ``first_bits`` or its parent held more than
     ``max_rows`` rows, and it holds at most ``max_rows`` rows or cannot be
-    split further."""
+    split further.  Points off the globe have no cell to split and form one row
+    without bits and cell, so the counts add up to all points."""
     checkpoint_root(points.sparkSession)
-    rest = points.where(F.col("geom").isNotNull()).groupBy(gh.cell_of("geom", last_bits).alias("cell")).agg(
+    counted = points.where(F.col("geom").isNotNull()).groupBy(gh.cell_of("geom", last_bits).alias("cell")).agg(
         F.count(F.lit(1)).alias("n")
     ).checkpoint(eager=True)
-    final = None
+    rest, final = counted.where("cell is not null"), None
     for coarsest in range(first_bits, last_bits + 1, levels):
         finest = min(coarsest + levels - 1, last_bits)
         sums = rest.groupBy(F.shiftright("cell", last_bits - finest).alias("cell")).agg(F.sum("n").alias("n"))
@@ -55,7 +56,8 @@ def adaptive_cells(
             break
         inside = F.shiftright("cell", last_bits - finest) == F.col("open")
         rest = rest.join(open_cells, inside, "left_semi").checkpoint(eager=True)
-    return final.select(
+    nowhere = counted.where("cell is null").select(F.lit(None).cast("int").alias("bits"), "cell", "n")
+    return final.unionByName(nowhere).select(
         F.col("bits").cast("int").alias("bits"), "cell", gh.geohash_text_any("cell", "bits").alias("geohash"), "n"
     )
 

@@ -6,6 +6,8 @@ See :mod:`atlasql.sources.feature_store` for the layout and its commits.
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,12 +34,18 @@ def write_feature_layout(spark: SparkSession, catalog: str, root: str | None = N
     return store.read_table(spark, root)
 
 
-def _month(value) -> str:
-    from datetime import datetime, timezone
-
+def _utc(value: datetime | str) -> datetime:
     if isinstance(value, str):
         value = datetime.fromisoformat(value.replace("Z", "+00:00"))
-    return value.astimezone(timezone.utc).strftime("%Y%m")
+    return value.astimezone(timezone.utc)
+
+
+def _month(value: datetime | str) -> str:
+    return _utc(value).strftime("%Y%m")
+
+
+def _micros(value: datetime | str) -> int:
+    return (_utc(value) - datetime(1970, 1, 1, tzinfo=timezone.utc)) // timedelta(microseconds=1)
 
 
 def query_features(
@@ -50,10 +58,11 @@ def query_features(
     """Read from a laid-out table only what a box, a polygon (well-known
     text, strict containment) and a period can match.
 
-    The period selects the month folders to open, and the box or the polygon's
-    envelope the data files, by the bounds that each commit lists; the box and period become Parquet filters on ``geom.x``,
-    ``geom.y`` and ``dtg``, which skip row groups whose statistics cannot
-    match, and cells sorted within each month keep those statistics tight."""
+    The period selects the month folders to open.  The period, the box and the
+    polygon's envelope select the data files, by the bounds that each commit
+    lists.  Box and period also become Parquet filters on ``geom.x``, ``geom.y``
+    and ``dtg``, which skip row groups whose statistics cannot match; cells
+    sorted within each month keep those statistics tight."""
     months = (_month(period[0]), _month(period[1])) if period else None
     within: dict[str, tuple[float, float]] = {}
     shape = parse_constant_polygon(polygon) if polygon is not None else None
@@ -61,6 +70,8 @@ def query_features(
     if boxes:
         within["x"] = max(b[0] for b in boxes), min(b[2] for b in boxes)
         within["y"] = max(b[1] for b in boxes), min(b[3] for b in boxes)
+    if period:
+        within["t"] = tuple(_micros(t) for t in period)
     df = store.read_table(spark, root, months=months, within=within)
     cond = F.lit(True)
     if bbox is not None:
