@@ -27,6 +27,16 @@ from atlasql.llm.hashing import text_blocks
 from atlasql.llm.storage import stored
 from atlasql.llm.workers import share_library
 
+# The two-letter language codes of ISO 639-1.
+CODES = frozenset(
+    """
+    aa ab ae af ak am an ar as av ay az ba be bg bi bm bn bo br bs ca ce ch co cr cs cu cv cy da de dv dz ee el en eo es
+    et eu fa ff fi fj fo fr fy ga gd gl gn gu gv ha he hi ho hr ht hu hy hz ia id ie ig ii ik io is it iu ja jv ka kg ki
+    kj kk kl km kn ko kr ks ku kv kw ky la lb lg li ln lo lt lu lv mg mh mi mk ml mn mr ms mt my na nb nd ne ng nl nn no
+    nr nv ny oc oj om or os pa pi pl ps pt qu rm rn ro ru rw sa sc sd se sg si sk sl sm sn so sq sr ss st su sv sw ta te
+    tg th ti tk tl tn to tr ts tt tw ty ug uk ur uz ve vi vo wa wo xh yi yo za zh zu
+    """.split()
+)
 CELLS = 1 << 15
 # Neighbouring trigrams share letters; each counts for a third.
 TEMPER = 1 / 3
@@ -78,8 +88,8 @@ def trigram_model(texts: DataFrame, languages: tuple[str, ...]) -> np.ndarray:
 
 
 def declared_languages(declared: DataFrame) -> tuple[str, ...]:
-    """Every language that a row of the column ``declared`` names."""
-    named = declared.where("declared is not null and trim(declared) not in ('', 'und')").groupBy("declared").count()
+    """Every language that a row of the column ``declared`` names by its code."""
+    named = declared.where(F.col("declared").isin(*CODES)).groupBy("declared").count()
     return tuple(sorted(r.declared for r in named.collect()))
 
 
@@ -113,15 +123,17 @@ def identified(
 ) -> DataFrame:
     """``(<id_col>, language, confidence, accepted)`` for each row of ``docs``.
 
-    ``languages`` are all that the rows declare, unless given.  Evidence whose
+    ``languages`` are all whose two-letter codes the rows declare, unless given;
+    a regional tag such as ``en-GB`` declares its language.  Evidence whose
     column is null, or not named, counts for nothing.  A text without letters
     has the language that the other evidence suggests, and is not accepted; nor
     is ``und``, or a language less certain than ``least``.  Where no text
     declares one of ``languages``, all are ``und``."""
     share_library(docs.sparkSession)
     named = lambda c: F.col(c).cast("string") if c else F.lit(None).cast("string")
+    language = F.substring_index(F.translate(F.lower(F.trim(named(declared_col))), "_", "-"), "-", 1)
     rows = docs.select(
-        F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.lower(named(declared_col)).alias("declared"), named(host_col).alias("host"), F.lower(named(suffix_col)).alias("suffix")
+        F.col(id_col).alias("id"), F.col(text_col).alias("text"), language.alias("declared"), named(host_col).alias("host"), F.lower(named(suffix_col)).alias("suffix")
     )
     languages = declared_languages(rows.select("declared")) if languages is None else languages
     model = trigram_model(rows.select("text", "declared"), languages)
@@ -173,5 +185,6 @@ def identified(
 def accepted(docs: DataFrame, id_col: str = "doc_id", **columns) -> DataFrame:
     """The rows of ``docs`` whose language is accepted; where rows share an id
     and one is rejected, all go."""
-    rejected = identified(docs, id_col, **columns).where("not accepted").select(F.col(id_col).alias("_rejected")).distinct()
-    return docs.join(stored(rejected, "language-rejected"), docs[id_col].eqNullSafe(F.col("_rejected")), "left_anti")
+    own = "_".join(["rejected", *docs.columns])  # clashes with no column
+    rejected = identified(docs, id_col, **columns).where("not accepted").select(F.col(id_col).alias(own)).distinct()
+    return docs.join(stored(rejected, "language-rejected"), docs[id_col].eqNullSafe(F.col(own)), "left_anti")

@@ -116,7 +116,8 @@ def mixed(
     """The mix itself: each row of ``docs`` as often as the plan takes it, with
     the columns of ``docs``.  A row needs only its source's rate for that."""
     _, rates = source_rates(docs, id_col, text_col, source_col, weights, most)
-    rates = rates.select(F.struct("of", "rate", "seed").alias("_mix"))
-    rows = docs.join(rates, docs[source_col].eqNullSafe(F.col("_mix.of")))
-    copies = _copies(F.col("_mix.seed"), F.xxhash64(docs[id_col], docs[text_col]), F.col("_mix.rate"))
-    return rows.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), copies))).select(*(docs[c] for c in docs.columns))
+    mix, copy = ("_".join([name, *docs.columns]) for name in ("mix", "copy"))  # clash with no column
+    rates = rates.select(F.struct("of", "rate", "seed").alias(mix))
+    rows = docs.join(rates, docs[source_col].eqNullSafe(F.col(mix)["of"]))
+    copies = _copies(F.col(mix)["seed"], F.xxhash64(docs[id_col], docs[text_col]), F.col(mix)["rate"])
+    return rows.withColumn(copy, F.explode(F.array_repeat(F.lit(0), copies))).select(*(docs[c] for c in docs.columns))

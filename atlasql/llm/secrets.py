@@ -37,6 +37,7 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 LONG = re.compile(r"[A-Za-z0-9+/_-]{12,}")
 PLAIN_LENGTH, RANDOM_LENGTH = 12, 20
 SCORES, LENGTHS = 40, 32
+REMEMBERED_LENGTH = 64
 
 BASE16 = "0123456789abcdef"
 BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
@@ -63,10 +64,14 @@ def alphabet(word: str) -> str:
     return next((a for a in (BASE32, BASE62) if letters <= set(a)), BASE64)
 
 
-@lru_cache(maxsize=1 << 16)
 def randomness(word: str) -> float:
     """The least p-value of the battery: near 0 for text, evenly spread over
-    0 to 1 for strings drawn evenly from their alphabet."""
+    0 to 1 for strings drawn evenly from their alphabet.  Short strings are
+    remembered, as they come again and take little room."""
+    return _remembered(word) if len(word) <= REMEMBERED_LENGTH else _randomness(word)
+
+
+def _randomness(word: str) -> float:
     letters = alphabet(word)
     word = word.lower() if letters is BASE16 else word.replace("-", "+").replace("_", "/") if letters is BASE64 else word
     at, n, k = [letters.index(c) for c in word], len(word), len(letters)
@@ -92,6 +97,9 @@ def randomness(word: str) -> float:
     return min(even, run, math.erfc(abs(serial + 1 / n) * math.sqrt(n / 2)))
 
 
+_remembered = lru_cache(maxsize=1 << 16)(_randomness)
+
+
 def _candidates(text: str, known: list[tuple[int, int, str]]) -> tuple[list[tuple[int, int, int]], dict[int, int]]:
     """Strings to judge as ``(start, end, cell)``, and how many plain words
     fall in each cell.  A cell is a length class and a score class."""

@@ -4,7 +4,9 @@ A rule names a host and the start of a path; it covers the host's subdomains,
 and of several rules that fit, the longest decides.  URLs that no rule covers
 are judged by gradient-boosted trees on lexical features: lengths, depth,
 digit share, character entropy, parameter count, and how often URLs with the
-same host ending are blocked.  The trees learn from the URLs that the rules
+same host ending are blocked.  That last share comes from other URLs than the
+one it describes: they are dealt into ``FOLDS`` parts, and each part takes it
+from the rest.  The trees learn from the URLs that the rules
 label, from at most ``fit_rows`` of them.
 """
 
@@ -12,13 +14,14 @@ from __future__ import annotations
 
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from atlasql.llm.storage import stored
 from atlasql.llm.words import bound
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+FOLDS = 5
 FEATURES = ["url_length", "host_length", "host_depth", "path_depth", "digit_share", "hyphens", "parameters", "entropy", "suffix_blocked", "suffix_share"]
 
 
@@ -74,12 +77,18 @@ def judged_urls(pages: DataFrame, rules: dict[str, str], id_col: str = "page_id"
         rest = F.lit("block" if totals["labelled"] and totals["blocked"] else "allow")
         return rows.select(F.col("id").alias(id_col), "host", "path", "rule", F.coalesce("ruled", rest).alias("verdict"))
     mean = totals["blocked"] / totals["labelled"]
-    suffixes = rows.groupBy("suffix").agg(
-        ((F.coalesce(F.sum("label"), F.lit(0.0)) + 20 * mean) / (F.count("label") + 20)).alias("suffix_blocked"),
-        (F.count("*") / float(totals["n"])).alias("suffix_share"),
+    rows = rows.withColumn("fold", F.pmod(F.xxhash64("url"), F.lit(FOLDS)))
+    parts = rows.groupBy("suffix", "fold").agg(F.coalesce(F.sum("label"), F.lit(0.0)).alias("blocked"), F.count("label").alias("labelled"), F.count("*").alias("n"))
+    whole = Window.partitionBy("suffix")
+    others = {c: F.sum(c).over(whole) - F.col(c) for c in ("blocked", "labelled")}
+    suffixes = parts.select(
+        "suffix",
+        "fold",
+        ((others["blocked"] + 20 * mean) / (others["labelled"] + 20)).alias("suffix_blocked"),
+        (F.sum("n").over(whole) / float(totals["n"])).alias("suffix_share"),
     )
     length = F.length("url")
-    features = rows.join(suffixes, "suffix").select(
+    features = rows.join(suffixes, ["suffix", "fold"]).select(
         "id",
         "host",
         "path",
