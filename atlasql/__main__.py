@@ -14,7 +14,7 @@ import importlib
 
 from pyspark.sql import SparkSession
 
-PLAN_MODULES = ("feature_counts", "shapes", "regions", "sketches", "ingest", "layout", "analytics")
+PLAN_MODULES = ("feature_counts", "shapes", "regions", "sketches", "ingest", "layout", "analytics", "anomalies", "upkeep")
 
 
 def find_job(name: str):
