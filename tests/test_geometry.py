@@ -152,7 +152,7 @@ def test_points_from_text(spark):
 
 
 def test_number_text(spark):
-    values = [0.00001, 3.4, 2.0, -0.0, 1e21, 123.456, -71.1776585052917, -1.5e-7, 1e7, 0.001, 100.0, 5e-324]
+    values = [0.00001, 3.4, 2.0, -0.0, 1e21, 123.456, -33.84206173905128, -1.5e-7, 1e7, 0.001, 100.0, 5e-324]
     df = spark.createDataFrame([(v,) for v in values], "v double")
     for r in df.select("v", number_text("v").alias("t")).collect():
         assert "e" not in r.t.lower() and float(r.t) == r.v
