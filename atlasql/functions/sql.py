@@ -13,10 +13,17 @@ Python UDFs: Catalyst inlines their bodies into the plan, folds them when the
 arguments are literals, and pushes the envelope comparisons of
 ``st_contains`` into the Parquet scan.  The bodies compute what the column
 functions of :mod:`atlasql.functions.geometry` compute.
+
+Catalyst does not fold the decoding of polygon text, as it runs functions over
+arrays.  ``spatial_sql`` therefore decodes each polygon that stands in the SQL
+text once, into a session variable, so its bounds reach the scan too.
 """
 
 from __future__ import annotations
 
+import hashlib
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 
 from atlasql.functions.geometry import DECIMAL_RE, EMPTY_POLYGON_RE, KEYWORD_RE, PAIR_RE, SKELETON_RE
@@ -131,6 +138,31 @@ def register_spatial_functions(spark: SparkSession) -> None:
         spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}({params}) RETURNS {returns} RETURN {body}")
 
 
+# A polygon decoded from constant text, or what may hold such text without calling
+# the function: a string, a quoted name or a comment.
+_CONSTANT_POLYGON_RE = re.compile(
+    r"""\bst_polygonFromText\s*\(\s*(?P<text>'[^'\\]*'|"[^"\\]*")\s*\)"""
+    r"""|'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|`[^`]*`|--[^\n]*|/\*.*?\*/""",
+    re.IGNORECASE | re.DOTALL,
+)
+
+
+def with_constant_polygons(spark: SparkSession, sql: str) -> str:
+    """``sql`` with each polygon decoded from constant text replaced by a
+    session variable that holds it.  Equal texts share a variable."""
+
+    def stored(match: re.Match) -> str:
+        text = match["text"]
+        if text is None:
+            return match[0]
+        name = "st_polygon_" + hashlib.sha256(text.encode("utf-8")).hexdigest()[:32]
+        spark.sql(f"DECLARE OR REPLACE VARIABLE {name} {POLYGON_SQL_TYPE}")
+        spark.sql(f"SET VARIABLE {name} = (SELECT st_polygonFromText({text}))")
+        return f"system.session.{name}"
+
+    return _CONSTANT_POLYGON_RE.sub(stored, sql)
+
+
 def spatial_sql(spark: SparkSession, sql: str, **tables: DataFrame) -> DataFrame:
     """Run SQL text over the given DataFrames, each registered as a
     temporary view under its keyword name, with the spatial functions
@@ -138,4 +170,4 @@ def spatial_sql(spark: SparkSession, sql: str, **tables: DataFrame) -> DataFrame
     register_spatial_functions(spark)
     for name, df in tables.items():
         df.createOrReplaceTempView(name)
-    return spark.sql(sql)
+    return spark.sql(with_constant_polygons(spark, sql))

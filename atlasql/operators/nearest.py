@@ -26,18 +26,18 @@ CROWD, WIDEN, FINEST = 64, 4, 2.0 / 4**9
 _PER_AXIS = 1 << 20
 
 
-def _usable(lon: str, lat: str) -> Column:
+def usable_position(lon: str, lat: str) -> Column:
     inside = F.col(lon).between(-180, 180) & F.col(lat).between(-90, 90)
     return inside & ~F.isnan(lon) & ~F.isnan(lat)
 
 
-def _with_vector(df: DataFrame, name: str) -> DataFrame:
+def with_vector(df: DataFrame, name: str) -> DataFrame:
     """Add the unit vector of ``lon`` and ``lat``; longitudes 180 and -180 are one."""
     lon, lat = F.radians(F.when(F.col("lon") == -180, 180.0).otherwise(F.col("lon"))), F.radians("lat")
     return df.withColumn(name, F.struct((F.cos(lat) * F.cos(lon)).alias("x"), (F.cos(lat) * F.sin(lon)).alias("y"), F.sin(lat).alias("z")))
 
 
-def _angle(a: str, b: str) -> Column:
+def angle_between(a: str, b: str) -> Column:
     """The angle between two unit vectors, exact for near and far ones."""
     p, q = ([F.col(f"{v}.{c}") for c in "xyz"] for v in (a, b))
     cross = [p[i] * q[j] - p[j] * q[i] for i, j in ((1, 2), (2, 0), (0, 1))]
@@ -63,9 +63,9 @@ def nearest_places(points: DataFrame, places: DataFrame) -> DataFrame:
     (``place_id``, ``lon``, ``lat``) by great-circle distance, the least id
     among equally near ones.  Without a usable place the result is empty."""
     checkpoint_root(points.sparkSession)
-    places = places.where(_usable("lon", "lat")).groupBy("lon", "lat").agg(F.min("place_id").alias("place_id"))
-    places = _with_vector(places, "place").select("place_id", "place").checkpoint()
-    rest = _with_vector(points.where(_usable("lon", "lat")).select("lon", "lat").distinct(), "point").checkpoint()
+    places = places.where(usable_position("lon", "lat")).groupBy("lon", "lat").agg(F.min("place_id").alias("place_id"))
+    places = with_vector(places, "place").select("place_id", "place").checkpoint()
+    rest = with_vector(points.where(usable_position("lon", "lat")).select("lon", "lat").distinct(), "point").checkpoint()
     width, found = _first_width(places), []
     around = [(x * _PER_AXIS + y) * _PER_AXIS + z for x in (-1, 0, 1) for y in (-1, 0, 1) for z in (-1, 0, 1)]
     while True:
@@ -73,7 +73,7 @@ def nearest_places(points: DataFrame, places: DataFrame) -> DataFrame:
         reach = EARTH_RADIUS_KM * 2 * math.asin(min(1.0, width / 2))
         cubes = rest.withColumn("cube", F.explode(F.array(*(_cube("point", width) + step for step in around))))
         met = cubes.join(broadcast_if_small(places.withColumn("cube", _cube("place", width))), "cube")
-        met = met.select("lon", "lat", "place_id", (_angle("point", "place") * EARTH_RADIUS_KM).alias("km"))
+        met = met.select("lon", "lat", "place_id", (angle_between("point", "place") * EARTH_RADIUS_KM).alias("km"))
         least = F.min("km").over(Window.partitionBy("lon", "lat"))
         near = met.withColumn("distance_km", least).where(F.col("km") <= F.col("distance_km") + TIE_KM)
         near = near.groupBy("lon", "lat").agg(F.min("place_id").alias("place_id"), F.min("distance_km").alias("distance_km"))

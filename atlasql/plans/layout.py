@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from atlasql.constants import REFERENCE_BOX, REFERENCE_PERIOD, SQUARE_WKT
 from atlasql.functions.geometry import parse_constant_polygon
+from atlasql.functions.sql import spatial_sql
+from atlasql.operators.ingest import FEATURE_COLUMNS
 from atlasql.operators.selection import Box, Period, bbox_predicate, during_predicate, filter_space_time, polygon_predicate
 from atlasql.plans import sqltext as q
 from atlasql.sources import feature_store as store
@@ -99,6 +101,15 @@ def query_features_by_polygon(spark: SparkSession, catalog: str, root: str | Non
     return query_features(spark, layout, polygon=polygon).drop(store.MONTH)
 
 
+def sql_features_in_polygon_text(spark: SparkSession, catalog: str, root: str | None = None) -> DataFrame:
+    """Lay the feature table out, and select the features strictly inside a
+    triangle through SQL text that holds it as well-known text.  The scan skips
+    the row groups outside the triangle's bounds."""
+    layout = root or work_folder(spark, "sql_features_in_polygon_text")
+    write_features(load_features(spark, catalog), layout)
+    return spatial_sql(spark, FEATURES_IN_TRIANGLE, features=store.read_table(spark, layout))
+
+
 def clean_up_feature_files(spark: SparkSession, catalog: str) -> DataFrame:
     """Lay the feature table out, compact it, drop its old months, delete the
     data files that only earlier versions used, and return the table."""
@@ -140,6 +151,14 @@ def export_features_geojson(spark: SparkSession, catalog: str, out: str | None =
     return lines.select(F.get_json_object("value", "$.id").cast("long").alias("fid"), F.col("value").alias("geojson"))
 
 
+FEATURES_IN_TRIANGLE = f"""
+SELECT {', '.join(FEATURE_COLUMNS)} FROM features
+WHERE st_contains(st_polygonFromText('POLYGON((-82 33,-76 33,-76 39,-82 33))'), geom)
+"""
+
+# The triangle's sides as inequalities.
+SQL_FEATURES_IN_POLYGON_TEXT_SQL = "SELECT * FROM geo_events WHERE geom.y > 33 AND geom.x < -76 AND geom.y < geom.x + 115"
+
 WRITE_FEATURE_LAYOUT_SQL = f"SELECT *, {q.utc_month('dtg')} AS ym FROM geo_events"
 
 QUERY_FEATURES_PRUNED_SQL = f"SELECT * FROM geo_events WHERE {q.BOX_PERIOD_WHERE}"
@@ -156,6 +175,7 @@ __all__ = [
     "query_features",
     "query_features_pruned",
     "query_features_by_polygon",
+    "sql_features_in_polygon_text",
     "clean_up_feature_files",
     "compact_feature_table",
     "retention_drop_old_months",

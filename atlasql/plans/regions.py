@@ -130,7 +130,7 @@ FROM watch_windows w LEFT JOIN (SELECT window_id, count(*) AS n FROM ({_WINDOW_M
 """
 
 
-def _area_pairs_sql(extra_cols: str = "") -> str:
+def area_pairs_sql(extra_cols: str = "", features: str = "geo_events") -> str:
     from atlasql.plans import sqltext as q
 
     usable = (
@@ -142,7 +142,7 @@ def _area_pairs_sql(extra_cols: str = "") -> str:
         f"FROM (SELECT area_id, area_name, {q.decoded_rings('wkt')} AS rings FROM areas) WHERE rings IS NOT NULL"
     )
     return (
-        f"SELECT a.area_id, e.fid{extra_cols} FROM ({usable}) a JOIN geo_events e "
+        f"SELECT a.area_id, e.fid{extra_cols} FROM ({usable}) a JOIN {features} e "
         "ON e.geom.x > a.xmin AND e.geom.x < a.xmax AND e.geom.y > a.ymin AND e.geom.y < a.ymax "
         f"WHERE {q.contains('a.rings', 'e.geom.x', 'e.geom.y')}"
     )
@@ -154,17 +154,17 @@ def _usable_areas_sql() -> str:
     return f"SELECT area_id, area_name FROM areas WHERE {q.decoded_rings('wkt')} IS NOT NULL"
 
 
-EVENTS_IN_AREAS_SQL = _area_pairs_sql()
+EVENTS_IN_AREAS_SQL = area_pairs_sql()
 
 AREA_COUNTS_SQL = (
     f"SELECT u.area_id, u.area_name, coalesce(c.n, 0) AS n FROM ({_usable_areas_sql()}) u "
-    f"LEFT JOIN (SELECT area_id, count(*) AS n FROM ({_area_pairs_sql()}) GROUP BY 1) c ON u.area_id = c.area_id"
+    f"LEFT JOIN (SELECT area_id, count(*) AS n FROM ({area_pairs_sql()}) GROUP BY 1) c ON u.area_id = c.area_id"
 )
 
-STREAM_AREA_COUNTS_SQL = f"SELECT area_id, count(*) AS n FROM ({_area_pairs_sql()}) GROUP BY 1"
+STREAM_AREA_COUNTS_SQL = f"SELECT area_id, count(*) AS n FROM ({area_pairs_sql()}) GROUP BY 1"
 
 AREA_DAILY_COUNTS_SQL = (
     "SELECT area_id, strftime(make_timestamp(epoch_us(dtg)), '%Y%m%d') AS day, count(*) AS n "
-    f"FROM ({_area_pairs_sql(', e.dtg')}) "
+    f"FROM ({area_pairs_sql(', e.dtg')}) "
     "WHERE dtg > TIMESTAMPTZ '2018-01-20 00:00:00+00' AND dtg < TIMESTAMPTZ '2019-01-31 12:00:00+00' GROUP BY 1, 2"
 )
