@@ -24,8 +24,8 @@ from atlasql.llm.words import bound, words_of
 WINDOW = 5
 SYMBOLS = "[#*$%&|<>]"
 FENCE = 3.0
-# Texts that a group needs for thresholds of its own.
-LEAST_TEXTS = 200
+# Texts at which a group's own thresholds weigh as much as those of all texts around it.
+EVEN_TEXTS = 10
 # Measures and their slack: symbols per character, repeated lines per line,
 # characters per word.
 SLACK = {"symbol_share": 0.02, "dup_line_share": 0.3, "word_length": 3.0}
@@ -76,6 +76,10 @@ def text_measures(text: Column) -> dict[str, Column]:
     }
 
 
+def _own_weight(texts: str) -> Column:
+    return F.col(texts) / (F.col(texts) + EVEN_TEXTS)
+
+
 def quality_verdicts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", source_col: str = "source") -> DataFrame:
     """``(<id_col>, n_words, word_chars, n_symbols, n_dup_lines,
     n_repeat_words, base_failed, kept)`` for each row of ``docs``.
@@ -113,9 +117,11 @@ def quality_verdicts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     by_lang, overall = level(merged("lang"), "lang"), level(merged(), "all")
     cuts = groups.join(by_lang, F.col("lang").eqNullSafe(F.col("lang_lang"))).join(overall, F.lit(True))
     for m, slack in SLACK.items():
-        sketch = F.when(F.col("n") >= LEAST_TEXTS, F.col(m)).when(F.col("lang_n") >= LEAST_TEXTS, F.col(f"lang_{m}")).otherwise(F.col(f"all_{m}"))
-        low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
-        cuts = cuts.withColumn(f"{m}_cut", high + FENCE * (high - low) + slack)
+        cut = F.lit(0.0)
+        for sketch, weight in ((f"all_{m}", F.lit(1.0)), (f"lang_{m}", _own_weight("lang_n")), (m, _own_weight("n"))):
+            low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
+            cut = weight * (high + FENCE * (high - low) + slack) + (1 - weight) * cut
+        cuts = cuts.withColumn(f"{m}_cut", cut)
     cuts = cuts.select(F.col("lang").alias("of_lang"), F.col("source").alias("of_source"), *(f"{m}_cut" for m in measures))
     same = F.col("lang").eqNullSafe(F.col("of_lang")) & F.col("source").eqNullSafe(F.col("of_source"))
     within = F.lit(True)
