@@ -12,8 +12,9 @@ regions near it; the exact predicate then runs on those candidates.
 The region side is broadcast only when its size in bytes, measured first with
 one small aggregate, is under ``broadcast_bytes``.  Beyond that the join
 shuffles both sides on ``(cell, salt)``: every point gets one of ``salts``
-salt values and every region cell is copied once per salt, so a cell holding
-a third of all points is spread over ``salts`` tasks instead of one.
+salt values and every region cell is copied once per salt, so a cell holding a
+third of all points is spread over ``salts`` tasks instead of one.  The salt is a
+hash of the point's row: a task that runs again deals its rows as before.
 """
 
 from __future__ import annotations
@@ -94,7 +95,7 @@ def join_regions(
     if sum(r["bytes"] for r in grids) <= broadcast_bytes:
         joined = keyed_points.join(F.broadcast(region_cells), "_cell")
     else:
-        salted_points = keyed_points.withColumn("_salt", (F.rand(17) * salts).cast("int"))
+        salted_points = keyed_points.withColumn("_salt", F.pmod(F.xxhash64(*points.columns), F.lit(salts)).cast("int"))
         salted_regions = region_cells.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
         joined = salted_points.join(salted_regions, ["_cell", "_salt"]).drop("_salt")
     return joined.where(F.coalesce(predicate(F.col(point)), F.lit(False))).drop("_cell")
