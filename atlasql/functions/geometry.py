@@ -200,6 +200,18 @@ def _edges(ring: Column) -> Column:
     )
 
 
+def edge_meets_ray(ax: Column, ay: Column, bx: Column, by: Column, px: Column, py: Column) -> tuple[Column, Column]:
+    """Whether the edge from a to b holds the point p, and whether the ray from
+    p in +x direction crosses it (an end at the ray's height counts as below)."""
+    c = (bx - ax) * (py - ay) - (by - ay) * (px - ax)
+    on = (
+        (c == 0)
+        & (px >= F.least(ax, bx)) & (px <= F.greatest(ax, bx))
+        & (py >= F.least(ay, by)) & (py <= F.greatest(ay, by))
+    )
+    return on, ((ay > py) != (by > py)) & ((c > 0) == (by > ay))
+
+
 def polygon_contains(polygon, point) -> Column:
     """True when the polygon strictly contains the point; false for the empty
     polygon; null when either side is null.
@@ -214,13 +226,7 @@ def polygon_contains(polygon, point) -> Column:
     def step(acc: Column, edge: Column) -> Column:
         a, b = edge.getField("a"), edge.getField("b")
         ax, ay, bx, by = a.getField("x"), a.getField("y"), b.getField("x"), b.getField("y")
-        c = (bx - ax) * (py - ay) - (by - ay) * (px - ax)
-        on = (
-            (c == 0)
-            & (px >= F.least(ax, bx)) & (px <= F.greatest(ax, bx))
-            & (py >= F.least(ay, by)) & (py <= F.greatest(ay, by))
-        )
-        cross = ((ay > py) != (by > py)) & ((c > 0) == (by > ay))
+        on, cross = edge_meets_ray(ax, ay, bx, by, px, py)
         return F.struct(
             (acc.getField("on") | on).alias("on"),
             (acc.getField("odd") != cross).alias("odd"),

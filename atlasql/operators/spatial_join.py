@@ -25,6 +25,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from atlasql.functions import geohash as gh
+from atlasql.operators import polygon_cover
+from atlasql.operators.sizing import spread_for_cpu
+from atlasql.sources.catalog import checkpoint_root
 
 GRID_BITS = (4, 8, 12, 16, 20, 24)
 DEFAULT_BROADCAST_BYTES = 64 << 20
@@ -86,19 +89,27 @@ def join_regions(
     region_cells = sized.withColumn("_cell", F.explode(covering_keys(*bounds, "_bits"))).drop("_bits")
 
     width = F.octet_length(F.to_json(F.struct(*regions.columns)))
-    grids = sized.groupBy("_bits").agg(F.sum(F.lit(16) * width).alias("bytes")).collect()
-    used = sorted(r["_bits"] for r in grids) or [GRID_BITS[0]]
+    grids = {r["_bits"]: r["bytes"] for r in sized.groupBy("_bits").agg(F.sum(F.lit(16) * width).alias("bytes")).collect()}
+    joined = _meet(points, region_cells, grids, point, broadcast_bytes, salts)
+    return joined.where(F.coalesce(predicate(F.col(point)), F.lit(False))).drop("_cell")
+
+
+def _meet(
+    points: DataFrame, cells: DataFrame, grids: dict[int, int], point: str, broadcast_bytes: int, salts: int
+) -> DataFrame:
+    """Pair each point row with the rows of ``cells`` whose ``_cell`` holds the
+    point.  ``grids`` gives the bits of the grids in use and the bytes of their
+    cells."""
+    finest = max(grids, default=GRID_BITS[0])
     # a cell of a coarser grid is the first bits of the finest one
-    own = F.array(*(F.shiftright("_cell", GRID_BITS[-1] - bits) + F.lit(1 << bits) for bits in used))
-    keyed_points = points.where(F.col(point).isNotNull()).withColumn("_cell", gh.cell_of(point, GRID_BITS[-1]))
+    own = F.array(*(F.shiftright("_cell", finest - bits) + F.lit(1 << bits) for bits in sorted(grids) or [finest]))
+    keyed_points = points.where(F.col(point).isNotNull()).withColumn("_cell", gh.cell_of(point, finest))
     keyed_points = keyed_points.where(F.col("_cell").isNotNull()).withColumn("_cell", F.explode(own))
-    if sum(r["bytes"] for r in grids) <= broadcast_bytes:
-        joined = keyed_points.join(F.broadcast(region_cells), "_cell")
-    else:
-        salted_points = keyed_points.withColumn("_salt", F.pmod(F.xxhash64(*points.columns), F.lit(salts)).cast("int"))
-        salted_regions = region_cells.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-        joined = salted_points.join(salted_regions, ["_cell", "_salt"]).drop("_salt")
-    return joined.where(F.coalesce(predicate(F.col(point)), F.lit(False))).drop("_cell")
+    if sum(grids.values()) <= broadcast_bytes:
+        return keyed_points.join(F.broadcast(cells), "_cell")
+    salted_points = keyed_points.withColumn("_salt", F.pmod(F.xxhash64(*points.columns), F.lit(salts)).cast("int"))
+    salted_cells = cells.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    return salted_points.join(salted_cells, ["_cell", "_salt"]).drop("_salt")
 
 
 def join_polygons(
@@ -109,42 +120,19 @@ def join_polygons(
     polygon: str = "polygon",
     broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
     salts: int = DEFAULT_SALTS,
-    vertex_limit: int | None = None,
 ) -> DataFrame:
     """Pair each point row with each polygon (identified by ``key``) that
-    strictly contains its point.  The point struct is dropped from the
-    output; every other column of both sides is kept.
-
-    Candidates come from the grid join with a strict envelope test.  When the
-    polygons' total vertex count is within ``vertex_limit`` their edges are
-    broadcast and the exact test runs vectorised on Arrow batches; otherwise
-    each candidate looks its polygon up by ``key`` and the column expression
-    tests it.  Only envelopes take part in the grid join either way."""
-    from atlasql.operators import polygon_test
-
-    limit = polygon_test.DEFAULT_VERTEX_LIMIT if vertex_limit is None else vertex_limit
-    spark = points.sparkSession
-    env = polygons.select(
-        "*",
-        F.col(polygon).getField("xmin").alias("_xmin"),
-        F.col(polygon).getField("ymin").alias("_ymin"),
-        F.col(polygon).getField("xmax").alias("_xmax"),
-        F.col(polygon).getField("ymax").alias("_ymax"),
-    )
-    bounds = ("_xmin", "_ymin", "_xmax", "_ymax")
-
-    def strictly_inside_envelope(p: Column) -> Column:
-        x, y = p.getField("x"), p.getField("y")
-        return (x > F.col("_xmin")) & (x < F.col("_xmax")) & (y > F.col("_ymin")) & (y < F.col("_ymax"))
-
-    candidates = join_regions(points, env.drop(polygon), strictly_inside_envelope, point, bounds, broadcast_bytes, salts)
-    if polygon_test.vertex_count(polygons, polygon) <= limit:
-        table = polygon_test.broadcast_polygons(spark, polygons, key, polygon)
-        flat = candidates.withColumn("_px", F.col(point).getField("x")).withColumn("_py", F.col(point).getField("y"))
-        flat = flat.drop(point, *bounds)
-        return polygon_test.filter_contained(flat, table, key, "_px", "_py").drop("_px", "_py")
-
-    from atlasql.functions.geometry import polygon_contains
-
-    matched = candidates.join(polygons.select(key, polygon), key).where(polygon_contains(F.col(polygon), F.col(point)))
-    return matched.drop(point, polygon, *bounds)
+    strictly contains its point.  The output has the columns of ``points``
+    without the point struct, and ``key``.
+
+    Polygons of any size are covered with cells first (see
+    :mod:`atlasql.operators.polygon_cover`): points in cells wholly inside a
+    polygon match without a test, the others meet only the edges near their
+    cell.  The covers are computed once, in the shared checkpoint folder."""
+    checkpoint_root(points.sparkSession)
+    cells = polygon_cover.covers(spread_for_cpu(polygons), key, polygon).checkpoint(eager=True)
+    width = F.lit(96) + 48 * F.size("_edges") + 8 * F.size("_ends")
+    grids = {r["_bits"]: r["bytes"] for r in cells.groupBy("_bits").agg(F.sum(width).alias("bytes")).collect()}
+    joined = _meet(points, cells.drop("_bits"), grids, point, broadcast_bytes, salts)
+    kept = [c for c in points.columns if c != point]
+    return joined.where(polygon_cover.holds(F.col(point))).select(*kept, key)

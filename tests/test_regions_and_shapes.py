@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 
 import duckdb
@@ -36,7 +37,7 @@ def test_events_in_areas_brute_force(spark, sf_small):
     assert got == want and len(got) > 0
 
 
-def test_area_counts_law_and_both_test_paths(spark, sf_small):
+def test_area_counts_law_and_both_joins(spark, sf_small):
     counts = {r.area_id: r.n for r in regions.area_counts(spark, sf_small).collect()}
     usable = {aid for aid, _, w in _areas(sf_small) if brute.parse_polygon(w) is not None}
     assert set(counts) == usable
@@ -45,12 +46,45 @@ def test_area_counts_law_and_both_test_paths(spark, sf_small):
     feats = load_features(spark, sf_small).select("fid", "geom")
     polys = regions.usable_areas(spark, sf_small).select("area_id", "polygon")
     fast = {tuple(r) for r in sj.join_polygons(feats, polys, "area_id").select("area_id", "fid").collect()}
-    slow = {tuple(r) for r in sj.join_polygons(feats, polys, "area_id", vertex_limit=0).select("area_id", "fid").collect()}
     shuffled = {tuple(r) for r in sj.join_polygons(feats, polys, "area_id", broadcast_bytes=0).select("area_id", "fid").collect()}
-    assert fast == slow == shuffled
+    assert fast == shuffled
     assert sum(counts.values()) == len(fast)
 
 
+def test_covers_of_odd_polygons_hold_what_the_plain_test_holds(spark):
+    """Stars, combs, rings and triangles from a street to the globe and beyond,
+    with points on vertices, edges and cell borders."""
+    rng = random.Random(7)
+    shapes_, pts = [], [(x, y) for x in (-180.0, -90.0, 0.0, 45.0, 180.0) for y in (-90.0, -45.0, 0.0, 90.0)]
+    for i in range(60):
+        x, y, size, n = rng.uniform(-170, 170), rng.uniform(-80, 80), 10 ** rng.uniform(-4, 2.5), rng.choice([3, 4, 9, 60, 700])
+        if i % 5 == 0:
+            x, y, size = round(x / 45) * 45.0, round(y / 45) * 45.0, 45.0
+        turn = [2 * math.pi * k / n for k in range(n)]
+        far = [size * rng.choice([1.0, rng.uniform(0.1, 1)]) for _ in turn]
+        rings = [[(x + r * math.cos(t), y + r * math.sin(t)) for t, r in zip(turn, far)]]
+        if i % 3 == 0:
+            rings.append([(x + 0.05 * size * a, y + 0.05 * size * b) for a, b in ((-1, -1), (1, -1), (1, 1), (-1, 1))])
+        if i % 5 == 0:
+            rings[0] = [(x, y), (x + size, y), (x + size, y + size), (x, y + size)]
+        rings = [[*r, r[0]] for r in rings]
+        shapes_.append((i, {"rings": [[{"x": a, "y": b} for a, b in r] for r in rings]}, rings))
+        for r in rings:
+            for (ax, ay), (bx, by) in rng.sample(list(zip(r, r[1:])), min(4, len(r) - 1)):
+                pts += [(ax, ay), ((ax + bx) / 2, (ay + by) / 2), (ax - 0.1 * size, ay), (rng.uniform(ax, bx), rng.uniform(ay, by))]
+        pts += [(x + size * rng.uniform(-1, 1), y + size * rng.uniform(-1, 1)) for _ in range(30)]
+    pts = [(a, b) for a, b in pts if -180 <= a <= 180 and -90 <= b <= 90]
+    polygons = spark.createDataFrame(
+        [(i, p) for i, p, _ in shapes_] + [(99, None), (98, {"rings": []})],
+        "id int, polygon struct<rings: array<array<struct<x: double, y: double>>>>",
+    )
+    points = spark.createDataFrame([(k, {"x": a, "y": b}) for k, (a, b) in enumerate(pts)] + [(-1, None)], "fid int, geom struct<x: double, y: double>")
+    want = {(i, k) for i, _, rings in shapes_ for k, (a, b) in enumerate(pts) if brute.contains(rings, a, b)}
+    for limit in (sj.DEFAULT_BROADCAST_BYTES, 0):
+        got = sj.join_polygons(points, polygons, "id", broadcast_bytes=limit).select("id", "fid").collect()
+        assert len(got) == len(want) and {tuple(r) for r in got} == want
+
+
 def test_boxes_of_all_sizes_meet_their_points(spark):
     """Boxes from a street to the globe, some over the globe's edges, cover few
     cells each and find the points that a plain comparison finds."""
