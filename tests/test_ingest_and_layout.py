@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from atlasql.operators import ingest as ing
 from atlasql.plans import ingest, layout
 from atlasql.sources import feature_store as store
+from atlasql.sources import id_index
 from tests import brute
 from tests.compare import assert_same, duck
 
@@ -153,3 +154,37 @@ def test_upsert_rewrites_only_files_holding_changed_ids(spark, sf_mid):
     assert rows.count() == feats.count() + 1
     changed = rows.where(F.col("fid") == one.first().fid).first()
     assert changed.ingested_at == one.first().ingested_at
+
+
+def test_id_index_finds_files_through_merges_and_rewrites(spark, sf_small, monkeypatch):
+    """Buckets of a few rows and parts folded early give the files that a look
+    at every file gives, and only new files are read to keep the index."""
+    monkeypatch.setattr(id_index, "ROWS_PER_BUCKET", 100)
+    monkeypatch.setattr(id_index, "MOST_PARTS", 2)
+    root = os.path.join(tempfile.mkdtemp(prefix="index-"), "t")
+    feats = spark.read.parquet(f"{sf_small}/geo_events.parquet")
+    store.write_table(feats, root, partitions=16)
+    for step in range(4):
+        version = store.latest_version(spark, root)
+        where = {r.fid: r._file for r in store.read_table(spark, root, with_files=True).select("fid", "_file").collect()}
+        some = feats.where(F.pmod(F.xxhash64("fid"), F.lit(97)) == step)
+        ids = {r.fid for r in some.select("fid").collect()}
+        assert ids and id_index.files_holding(spark, root, some, version) == sorted({where[i] for i in ids})
+        assert id_index.files_holding(spark, root, spark.createDataFrame([(-5,)], "fid long"), version) == []
+        ingest.upsert_into_table(spark, root, some)
+    assert len(store.read_commit(spark, f"{root}/_ids")["parts"]) <= 2
+    assert store.read_table(spark, root).drop("ym").exceptAll(feats).count() == 0
+    assert store.read_table(spark, root).count() == feats.count()
+
+
+def test_merge_takes_the_later_row(spark):
+    """Rows made up for the test: later, equal and earlier times, and a new id."""
+    def rows(url, *times):
+        names = {"fid": "long", "ingested_at": "timestamp", "source_url": "string"}
+        made = spark.createDataFrame([(i, t, url) for i, t in times], "fid long, at long, source_url string")
+        made = made.withColumn("ingested_at", F.timestamp_seconds("at"))
+        return made.select(*(F.col(c) if c in names else F.lit(None).cast("string").alias(c) for c in ing.FEATURE_COLUMNS))
+
+    merged = ing.merge_latest(rows("old", (1, 10), (2, 10), (3, 10), (4, 10)), rows("new", (1, 11), (2, 10), (3, 9), (5, 1)))
+    assert {(r.fid, r.source_url) for r in merged.collect()} == {(1, "new"), (2, "new"), (3, "old"), (4, "old"), (5, "new")}
+    assert merged.count() == 5
