@@ -188,3 +188,15 @@ def test_merge_takes_the_later_row(spark):
     merged = ing.merge_latest(rows("old", (1, 10), (2, 10), (3, 10), (4, 10)), rows("new", (1, 11), (2, 10), (3, 9), (5, 1)))
     assert {(r.fid, r.source_url) for r in merged.collect()} == {(1, "new"), (2, "new"), (3, "old"), (4, "old"), (5, "new")}
     assert merged.count() == 5
+
+
+def test_merge_takes_tasks_by_the_bytes_it_reads(spark, sf_small, monkeypatch):
+    feats = spark.read.parquet(f"{sf_small}/geo_events.parquet")
+    root = os.path.join(tempfile.mkdtemp(prefix="tasks-"), "t")
+    store.write_table(feats, root)
+    asked, ranged = [], type(feats).repartitionByRange
+    monkeypatch.setattr(type(feats), "repartitionByRange", lambda df, *by: asked.append(by[0]) or ranged(df, *by))
+    monkeypatch.setattr(store, "BYTES_PER_TASK", 20_000)
+    ingest.upsert_into_table(spark, root, feats.withColumn("num_mentions", F.lit(1)))
+    # a join's estimated size is the product of its sides' sizes
+    assert 8 < asked[0] < 100
