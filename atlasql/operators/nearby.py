@@ -1,16 +1,15 @@
 """Events near one another in space and time.
 
 Distances are great-circle distances on a sphere, so longitudes 180 and -180
-meet and the poles need no care.  Space is cut into cubes four times as wide as
-the distance asked for: a position reaches into two of them on average, and
-looks for partners there only.
+meet and the poles need no care.  Space is cut into cubes sized by the distance
+asked for, and a position looks for partners only in those it reaches into.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from atlasql.functions.timefmt import MICROS_PER_DAY
@@ -30,12 +29,17 @@ def located(features: DataFrame, point: str = "geom") -> DataFrame:
     return split.withColumns({"lon": F.when(usable, lon), "lat": F.when(usable, F.col("lat"))})
 
 
-def _cubes(vector: str, km: float, reach: bool) -> Column:
+def _chord(km: float) -> float:
+    """The chord of a distance, a little longer so that rounding hides no partner."""
+    return 2 * math.sin(min(km / EARTH_RADIUS_KM, math.pi) / 2) + 1e-9
+
+
+def _cubes(vector: str, km: float, reach: bool, wide: int = 4) -> Column:
     """The cube of a vector, or with ``reach`` all cubes that hold any position
-    within ``km`` of it, as an array of keys."""
-    # the chord, a little longer so that rounding hides no partner
-    chord = 2 * math.sin(min(km / EARTH_RADIUS_KM, math.pi) / 2) + 1e-9
-    width, around = 4 * chord, chord if reach else 0.0
+    within ``km`` of it, as an array of keys.  A cube is ``wide`` times as wide
+    as the distance: narrow ones hold fewer strangers, but more are reached."""
+    chord = _chord(km)
+    width, around = wide * chord, chord if reach else 0.0
 
     def along(c: str) -> Column:
         low, high = (F.floor((F.col(f"{vector}.{c}") + 1 + d) / width) + 1 for d in (-around, around))
@@ -48,7 +52,9 @@ def _cubes(vector: str, km: float, reach: bool) -> Column:
 
 
 def _within(a: str, b: str, km: float) -> Column:
-    return angle_between(a, b) * EARTH_RADIUS_KM <= km
+    # the chord rules most pairs out, at a fraction of the angle's cost
+    x, y, z = (F.col(f"{a}.{c}") - F.col(f"{b}.{c}") for c in "xyz")
+    return (x * x + y * y + z * z <= _chord(km) ** 2) & (angle_between(a, b) * EARTH_RADIUS_KM <= km)
 
 
 # ------------------------------------------------------------ repeated reports
@@ -97,49 +103,31 @@ def grouped_reports(reports: DataFrame, km: float) -> DataFrame:
 # ------------------------------------------------------------ counts before and after
 
 
-def near_positions(positions: DataFrame, others: DataFrame, km: float) -> DataFrame:
-    """``(lon, lat, lon2, lat2)``: each position with those of ``others`` at
-    most ``km`` away.  Both hold distinct usable ``lon`` and ``lat``."""
-    left = with_vector(positions, "v").withColumn("cube", F.explode(_cubes("v", km, True)))
-    right = with_vector(others, "v2").select(F.explode(_cubes("v2", km, False)).alias("cube"), "v2", F.col("lon").alias("lon2"), F.col("lat").alias("lat2"))
-    return left.join(right, "cube").where(_within("v", "v2", km)).select("lon", "lat", "lon2", "lat2")
-
-
 def counts_around(events: DataFrame, others: DataFrame, km: float, hours: int) -> DataFrame:
     """``(fid, n_before, n_after)`` for each row of ``events`` (``fid``,
     ``dtg``, ``lon``, ``lat``, none null): the rows of ``others`` (``dtg``,
     ``lon``, ``lat``) at most ``km`` away and at most ``hours`` earlier, or
     later.  Equal times count in neither.
 
-    No event is paired with another one.  The others are counted per position
-    and time and brought to the positions near them.  There a running total over time is
-    read at the four ends of each event's two spans, and differences of totals
-    are the counts.  Each position's time is cut into blocks of one span's
-    length, which see their neighbours' events too, so a busy position is
-    spread over many tasks."""
+    Events of one position and time are compared once, and so are others.  Two
+    of them meet only where both place and time may be near: in the other's
+    cube, and in the event's block of time, which others of the blocks before and
+    after join.  A busy place is thus spread over its blocks, and the pairs
+    compared are a small multiple of those counted."""
     span = hours * 3_600_000_000
     at = F.unix_micros("dtg").alias("at")
     events, others = (df.select(*first, at, "lon", "lat") for df, first in ((events, ["fid"]), (others, [])))
-    asked = events.select("lon", "lat", "at").distinct()
-    counted = others.groupBy(F.col("lon").alias("lon2"), F.col("lat").alias("lat2"), "at").agg(F.count("*").alias("n"))
-    near = near_positions(events.select("lon", "lat").distinct(), others.select("lon", "lat").distinct(), km)
-    brought = near.join(counted, ["lon2", "lat2"]).groupBy("lon", "lat", "at").agg(F.sum("n").alias("n"))
-
-    start = F.col("at") - F.pmod("at", F.lit(span))
-    none = F.lit(None).cast("long")
-    totals = brought.select(
-        "lon", "lat", F.explode(F.array(start - span, start, start + span)).alias("block"),
-        F.struct("at", F.lit(1).alias("turn")).alias("order"), "n", none.alias("event_at"), F.lit(0).alias("before"), F.lit(0).alias("after"),
-    )
-    # (distance from the event, before or after others of that time, sign in n_before, in n_after)
-    ends = [(-span, 0, -1, 0), (0, 0, 1, 0), (0, 2, 0, -1), (span, 2, 0, 1)]
-    reads = F.array(*(F.struct((F.col("at") + d).alias("at"), F.lit(turn).alias("turn"), F.lit(b).alias("before"), F.lit(a).alias("after")) for d, turn, b, a in ends))
-    probes = asked.select("lon", "lat", start.alias("block"), F.col("at").alias("event_at"), F.explode(reads).alias("r")).select(
-        "lon", "lat", "block", F.struct("r.at", "r.turn").alias("order"), F.lit(0).cast("long").alias("n"), "event_at", "r.before", "r.after"
-    )
-    so_far = Window.partitionBy("lon", "lat", "block").orderBy("order").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    read = totals.unionByName(probes).withColumn("total", F.sum("n").over(so_far)).where(F.col("event_at").isNotNull())
-    found = read.groupBy("lon", "lat", F.col("event_at").alias("at")).agg(
-        F.sum(F.col("total") * F.col("before")).alias("n_before"), F.sum(F.col("total") * F.col("after")).alias("n_after")
-    )
-    return events.join(found, ["lon", "lat", "at"]).select("fid", "n_before", "n_after")
+    asked = with_vector(events.select("lon", "lat", "at").distinct(), "v")
+    counted = with_vector(others.groupBy("lon", "lat", "at").agg(F.count("*").alias("n")), "v2")
+
+    block = F.floor(F.col("at") / span)
+    left = asked.withColumn("block", block).withColumn("cube", F.explode(_cubes("v", km, True, 1)))
+    right = counted.select(F.col("at").alias("at2"), "n", "v2", _cubes("v2", km, False, 1)[0].alias("cube"), F.explode(F.sequence(block - 1, block + 1)).alias("block"))
+    # The work follows the pairs, not the bytes, so small partitions stay apart.
+    tasks = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    left, right = (side.repartition(tasks, "cube", "block") for side in (left, right))
+    apart = F.col("at2") - F.col("at")
+    pairs = left.join(right.hint("shuffle_hash"), ["cube", "block"]).where(apart.between(-span, span) & _within("v", "v2", km))
+    found = pairs.groupBy("lon", "lat", "at").agg(F.sum(F.when(apart < 0, F.col("n"))).alias("n_before"), F.sum(F.when(apart > 0, F.col("n"))).alias("n_after"))
+    none = F.lit(0).cast("long")
+    return events.join(found, ["lon", "lat", "at"], "left").select("fid", *(F.coalesce(c, none).alias(c) for c in ("n_before", "n_after")))

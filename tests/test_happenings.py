@@ -111,6 +111,17 @@ def test_counts_around_equal_those_of_all_pairs(spark):
     assert {(r.n_before, r.n_after) for r in nothing} == {(0, 0)} and len(nothing) == len(want)
 
 
+def test_a_crowded_place_is_compared_within_its_weeks_only(spark):
+    # all within 50 km of one another, at 20,000 positions on each side: 400 million pairs over 20 years
+    hours = spark.range(40_000).select(
+        F.col("id").alias("fid"), F.timestamp_seconds(F.col("id") * 15_768).alias("dtg"), (F.col("id") / 400_000).alias("lon"), F.lit(0.5).alias("lat")
+    )
+    found = counts_around(hours.where("fid % 2 = 0"), hours.where("fid % 2 = 1"), 50.0, 168)
+    # a week holds 38.4 steps, so 19 odd ones on either side
+    middle = found.where("fid between 40 and 39950").agg(*(f(c) for c in ("n_before", "n_after") for f in (F.min, F.max))).first()
+    assert tuple(middle) == (19, 19, 19, 19) and found.count() == 20_000
+
+
 def test_hosts_of_odd_links(spark, tmp_path):
     links = {
         "HTTPS://me@News.Example:8080?u=a/b": "news.example", "  http://a.example/x@y ": "a.example", "http://u:p@x@b.example:": "b.example",
