@@ -200,3 +200,10 @@ def test_merge_takes_tasks_by_the_bytes_it_reads(spark, sf_small, monkeypatch):
     ingest.upsert_into_table(spark, root, feats.withColumn("num_mentions", F.lit(1)))
     # a join's estimated size is the product of its sides' sizes
     assert 8 < asked[0] < 100
+
+
+def test_a_version_is_read_in_one_scan(spark, sf_small):
+    root = os.path.join(tempfile.mkdtemp(prefix="scan-"), "t")
+    store.write_table(spark.read.parquet(f"{sf_small}/geo_events.parquet"), root)
+    assert len(store.read_commit(spark, root)["months"]) > 1
+    assert store.read_table(spark, root)._jdf.queryExecution().optimizedPlan().collectLeaves().size() == 1
