@@ -202,6 +202,15 @@ def test_merge_takes_tasks_by_the_bytes_it_reads(spark, sf_small, monkeypatch):
     assert 8 < asked[0] < 100
 
 
+def test_waiting_files_are_parsed_in_one_pass(spark, sf_small, monkeypatch):
+    root = os.path.join(tempfile.mkdtemp(prefix="once-"), "t")
+    passes, parse = [], ing.parse_lines
+    monkeypatch.setattr(ing, "parse_lines", lambda lines: passes.append(1) or parse(lines))
+    applied = ingest.apply_export_files(spark, ingest.read_lines(spark, sf_small), root, spark.read.parquet(f"{sf_small}/geo_events.parquet"), max_files=2)
+    assert len(applied) == 2 and len(passes) == 1
+    assert ingest.applied_files(spark, root) == applied
+
+
 def test_a_version_is_read_in_one_scan(spark, sf_small):
     root = os.path.join(tempfile.mkdtemp(prefix="scan-"), "t")
     store.write_table(spark.read.parquet(f"{sf_small}/geo_events.parquet"), root)
