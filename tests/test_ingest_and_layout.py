@@ -177,6 +177,12 @@ def test_id_index_finds_files_through_merges_and_rewrites(spark, sf_small, monke
     assert store.read_table(spark, root).count() == feats.count()
 
 
+def test_index_of_many_ids_is_written_by_several_tasks(spark):
+    index = tempfile.mkdtemp(prefix="index-")
+    rows = spark.range(100).selectExpr("id as fid", "'a' as file")
+    assert id_index._write_part(rows, index, 1_000_000)["buckets"] == 4
+
+
 def test_merge_takes_the_later_row(spark):
     """Rows made up for the test: later, equal and earlier times, and a new id."""
     def rows(url, *times):

@@ -117,3 +117,14 @@ def test_stream_ingest_creates_and_merges(spark, sf_small):
     got = {tuple(r) for r in store.read_table(spark, f"{base}/table").drop("ym").collect()}
     want = {tuple(r) for r in ingest.ingest_event_lines(spark, sf_small).collect()}
     assert got == want
+
+
+def test_stream_ingest_parses_on_all_cores(spark, sf_small, monkeypatch):
+    from atlasql.operators.ingest import LINE_SCHEMA
+
+    base, parts, parse = tempfile.mkdtemp(prefix="istream-"), [], jobs.ing.parse_lines
+    monkeypatch.setattr(jobs.ing, "parse_lines", lambda lines: parts.append(lines.rdd.getNumPartitions()) or parse(lines))
+    spark.read.schema(LINE_SCHEMA).parquet(f"{sf_small}/event_lines.parquet").coalesce(1).write.parquet(f"{base}/inbox")
+    stream = spark.readStream.schema(LINE_SCHEMA).parquet(f"{base}/inbox")
+    jobs.ingest_lines(stream, f"{base}/table", f"{base}/ck", available_now=True).awaitTermination()
+    assert parts and min(parts) >= spark.sparkContext.defaultParallelism
