@@ -131,6 +131,14 @@ def plain_alignment(texts):
     return out
 
 
+def test_letters_are_tokenised_once():
+    with open(tokenizer_file("word_bpe_49k.json"), encoding="utf-8") as f:
+        words = WordCache(f.read())
+    text = "the zorbling, zorbling zorbling."  # made-up text
+    assert np.frombuffer(words.encode(text), np.uint32).tolist() == words.tokenizer.encode(text, add_special_tokens=False).ids
+    assert set(words.words) == {"zorbling", "zorbling,", "zorbling."} and set(words.parts) == {",", "."}
+
+
 def check_alignment(rows, given):
     """``rows`` of ``aligned_corpus`` against all documents ``(id, text)``."""
     plain = plain_alignment([t for _, t in given])
