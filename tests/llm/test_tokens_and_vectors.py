@@ -139,6 +139,17 @@ def test_letters_are_tokenised_once():
     assert set(words.words) == {"zorbling", "zorbling,", "zorbling."} and set(words.parts) == {",", "."}
 
 
+def test_words_are_aligned_once():
+    with open(tokenizer_file("byte_bpe_50k.json"), encoding="utf-8") as f, open(tokenizer_file("piece_bpe_32k.model"), "rb") as g:
+        aligner = alignment.Aligner(f.read(), g.read())
+    # made-up texts; the last has a space without a word, so all of it is looked at
+    texts = ["zorbling, the zorbling,", "the\nend the", "", "the  zorbling,"]
+    found = aligner.windows_of(texts)
+    assert [len(t) for t in found[:3]] == [3, 2, 0]
+    assert found[0][0] == found[0][2] and found[0][1] == found[1][1] and found[3][-1] == found[0][0]
+    assert set(aligner.known) == {"", "zorbling,", "the", "the\nend"}
+
+
 def check_alignment(rows, given):
     """``rows`` of ``aligned_corpus`` against all documents ``(id, text)``."""
     plain = plain_alignment([t for _, t in given])
