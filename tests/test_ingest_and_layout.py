@@ -48,6 +48,15 @@ def test_classification_matches_python(spark, data_root, which):
     assert got == want
 
 
+def test_each_line_is_checked_once(spark, sf_small):
+    spark.conf.set("spark.sql.debug.maxToStringFields", "1000")
+    try:
+        plan = ing.parse_lines(ingest.read_lines(spark, sf_small))._jdf.queryExecution().optimizedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.debug.maxToStringFields")
+    assert plan.count(ing._INT_RE) == 1
+
+
 def test_ingest_takes_latest_valid_version(spark, sf_small):
     got = {r.fid: r for r in ingest.ingest_event_lines(spark, sf_small).collect()}
     want = _expected_latest(sf_small)
